@@ -250,3 +250,23 @@ def kpis_by_site(spark, base_dir):
 
 def kpis_by_region_month(spark, base_dir):
     return K.kpis_by_region_month(coerced_current(spark, base_dir), read_table(spark, base_dir, "sites"))
+
+
+# --- record labels ---------------------------------------------------------------------
+
+def hash_split(spark, base_dir):
+    from tablesense.operators.records import hash_split as split
+
+    return split(current(spark, base_dir))
+
+
+def performance_labels(spark, base_dir):
+    from tablesense.operators.records import performance_labels as labels
+
+    return labels(current(spark, base_dir))
+
+
+def advice_vs_mean(spark, base_dir):
+    from tablesense.operators.records import advice_vs_mean as advice
+
+    return advice(current(spark, base_dir))
