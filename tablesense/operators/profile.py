@@ -248,26 +248,34 @@ def missing_rank(df: DataFrame, k: int = 15) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(F.col("rank").cast("int"), "column_name", "missing_pct")
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None, pairs_per_pass: int = 15) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, diagonal included.
 
     Pairwise deletion: each pair uses the rows where both values are present. Zero
-    variance or fewer than two rows give null. All pairs are computed in one pass.
+    variance or fewer than two rows give null. Pairs are aggregated in chunks of
+    ``pairs_per_pass`` (one narrow aggregate each, unioned) so every aggregate stays within
+    whole-stage codegen; each chunk is one scan with a partial/final aggregate.
     """
     clean = clean_nan(df)
     cols = list(columns) if columns is not None else [f.name for f in clean.schema.fields
                                                       if is_numeric_type(f.dataType)]
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            aggs.append(F.corr(F.col(q(a)).cast("double"), F.col(q(b)).cast("double")).alias(f"_c{i}_{j}"))
-            pairs.append((a, b, f"_c{i}_{j}"))
-            if i != j:
-                pairs.append((b, a, f"_c{i}_{j}"))
-    wide = clean.agg(*aggs)
-    args = ", ".join(f"{lit_str(a)}, {lit_str(b)}, {name}" for a, b, name in pairs)
-    long = wide.selectExpr(f"stack({len(pairs)}, {args}) AS (col_a, col_b, corr)")
+    upper = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    parts = []
+    for k in range(0, len(upper), pairs_per_pass):
+        chunk = upper[k:k + pairs_per_pass]
+        wide = clean.agg(*[F.corr(F.col(q(a)).cast("double"), F.col(q(b)).cast("double")).alias(f"_c{n}")
+                           for n, (a, b) in enumerate(chunk)])
+        stacked = []
+        for n, (a, b) in enumerate(chunk):
+            stacked.append(f"{lit_str(a)}, {lit_str(b)}, _c{n}")
+            if a != b:
+                stacked.append(f"{lit_str(b)}, {lit_str(a)}, _c{n}")
+        parts.append(wide.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (col_a, col_b, corr)"))
+    if not parts:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, corr double")
+    long = parts[0]
+    for p in parts[1:]:
+        long = long.unionByName(p)
     return long.select("col_a", "col_b", nan_to_null(F.col("corr")).alias("corr"))
 
 

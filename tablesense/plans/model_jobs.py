@@ -10,7 +10,7 @@ from tablesense import sinks
 from tablesense.operators import clean as C
 from tablesense.operators import models as MD
 from tablesense.operators.records import performance_labels
-from tablesense.sources.tables import current_screenings, read_table
+from tablesense.sources.tables import current_screenings, materialized, read_table
 
 LINEAR_FEATURES = ("bmi", "bloodpressure", "age", "insulin", "pregnancies", "skin")
 BEST_MODEL_TARGETS = (("glucose", "regression"), ("bmi", "regression"), ("bloodpressure", "regression"),
@@ -18,7 +18,7 @@ BEST_MODEL_TARGETS = (("glucose", "regression"), ("bmi", "regression"), ("bloodp
 
 
 def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.coerce_types(current_screenings(read_table(spark, base_dir, "screenings")))[0]
+    return C.coerce_types(materialized(current_screenings(read_table(spark, base_dir, "screenings"))))[0]
 
 
 def train_best_models(spark, base_dir, out_dir: str | None = None):

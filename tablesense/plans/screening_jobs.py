@@ -15,7 +15,7 @@ from tablesense.operators import profile as P
 from tablesense.operators import quality as Q
 from tablesense.operators import targets as T
 from tablesense.sources.tables import current_screenings as _current
-from tablesense.sources.tables import read_table
+from tablesense.sources.tables import materialized, read_table
 
 
 def screenings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def coerced(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def coerced_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.coerce_types(current(spark, base_dir))[0]
+    return C.coerce_types(materialized(current(spark, base_dir)))[0]
 
 
 # --- profile ---------------------------------------------------------------------------

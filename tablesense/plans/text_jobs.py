@@ -8,12 +8,12 @@ from tablesense.operators import ask as A
 from tablesense.operators import clean as C
 from tablesense.operators import targets as T
 from tablesense.operators import text as X
-from tablesense.sources.tables import current_screenings, read_table
+from tablesense.sources.tables import current_screenings, materialized, read_table
 
 
 def _text_input(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     """Coerced current screenings and their non-blank text columns other than detected labels."""
-    cur = C.coerce_types(current_screenings(read_table(spark, base_dir, "screenings")))[0]
+    cur = C.coerce_types(materialized(current_screenings(read_table(spark, base_dir, "screenings"))))[0]
     labels = {r["column_name"] for r in T.detect_classification_targets(cur).collect()}
     return cur, X.non_blank_text_columns(cur, exclude=labels)
 

@@ -46,3 +46,16 @@ def current_screenings(screenings: DataFrame, key: str = "record_id", version: s
         .agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("_row"))
     )
     return latest.select(F.col(key), *[F.col(f"_row.{c}").alias(c) for c in others]).select(*cols)
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the checkpoint folder and read it back with a cut lineage.
+
+    Used where a job runs several actions (a schema decision, a blank-column test, the final
+    query) over the same shuffled input, such as the current screening table: the shuffle
+    runs once, and a lost executor re-reads the checkpoint instead of recomputing it.
+    """
+    from tablesense.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

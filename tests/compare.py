@@ -37,17 +37,31 @@ def _key(row):
                  if not isinstance(x, tuple) else (False, "tuple", str(x)) for x in row)
 
 
+def _raw(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, (list, tuple)):
+        return tuple(_raw(x) for x in v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _raw(v.item())
+    return v
+
+
 def rows_equal(spark_rows, duck_rows, columns, rel=1e-6):
-    a = sorted([tuple(_norm(r[c]) for c in columns) for r in spark_rows], key=_key)
-    b = sorted([tuple(_norm(x) for x in r) for r in duck_rows], key=_key)
+    """Sort both sides on values rounded to 6 decimals, then compare the raw values with a
+    relative tolerance (floats) or exactly (everything else)."""
+    a = [tuple(r[c] for c in columns) for r in spark_rows]
+    b = [tuple(r) for r in duck_rows]
+    a = sorted(a, key=lambda r: _key(tuple(_norm(x) for x in r)))
+    b = sorted(b, key=lambda r: _key(tuple(_norm(x) for x in r)))
     if len(a) != len(b):
         return False, f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
         for c, u, v in zip(columns, x, y):
-            if isinstance(u, float) and isinstance(v, float):
-                if not math.isclose(u, v, rel_tol=rel, abs_tol=1e-6):
-                    return False, f"{c}: {u} != {v} in {x} vs {y}"
-            elif isinstance(u, (int, float)) and isinstance(v, (int, float)) and not isinstance(u, bool):
+            u, v = _raw(u), _raw(v)
+            if isinstance(u, (int, float)) and isinstance(v, (int, float)) and not isinstance(u, bool):
                 if not math.isclose(float(u), float(v), rel_tol=rel, abs_tol=1e-6):
                     return False, f"{c}: {u} != {v} in {x} vs {y}"
             elif u != v:
