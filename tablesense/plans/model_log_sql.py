@@ -73,3 +73,37 @@ SELECT m.run_id, m.target, mean, std, least(lo, 50)::INTEGER AS low_count, least
        THEN 'Clinical review recommended' ELSE 'Thresholds OK' END AS signal
 FROM m JOIN c USING (run_id, target)
 """
+
+RECOMMENDATIONS_SQL = """
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY run_id, target ORDER BY idx) AS rn FROM model_predictions),
+ok AS (SELECT * FROM model_runs WHERE error IS NULL),
+m AS (SELECT ok.run_id, ok.target, ok.task, p.idx, p.prediction_num AS pn, p.prediction_str AS ps
+      FROM ok JOIN p ON ok.run_id = p.run_id AND ok.target = p.target WHERE p.rn <= 1000),
+b AS (SELECT run_id, target, idx,
+  CASE WHEN task = 'regression' THEN 'regression' WHEN task = 'classification' THEN 'classification'
+       ELSE 'other' END AS kind,
+  CASE WHEN task = 'regression' THEN CASE WHEN isnan(pn) THEN 'NaN' ELSE pn::VARCHAR END ELSE ps END AS prediction,
+  CASE WHEN task = 'regression' THEN CASE WHEN pn IS NULL THEN 'Unknown' WHEN pn < 0.3 THEN 'Low'
+         WHEN pn < 0.7 THEN 'Medium' ELSE 'High' END
+       WHEN task = 'classification' THEN CASE WHEN lower(ps) LIKE '%diabetes%' OR lower(ps) IN ('1', 'yes', 'positive')
+         THEN 'High' WHEN lower(ps) IN ('0', 'no', 'negative') THEN 'Low' ELSE 'Unknown' END
+       ELSE 'Unknown' END AS risk_level FROM m),
+lone AS (SELECT run_id, target, NULL::BIGINT AS idx, CASE WHEN error IS NOT NULL THEN 'error' ELSE 'empty' END AS kind,
+           NULL::VARCHAR AS prediction, 'Unknown' AS risk_level
+         FROM model_runs r WHERE error IS NOT NULL
+           OR NOT EXISTS (SELECT 1 FROM model_predictions q WHERE q.run_id = r.run_id AND q.target = r.target)),
+a AS (SELECT * FROM b UNION ALL SELECT * FROM lone)
+SELECT run_id, target, idx, prediction, risk_level,
+  CASE WHEN risk_level IN ('Low', 'Medium', 'High') THEN risk_level END AS category,
+  CASE WHEN kind = 'regression' AND risk_level = 'Low' THEN 'No immediate diabetes risk detected'
+       WHEN kind = 'regression' AND risk_level = 'Medium' THEN 'Monitor metabolic indicators regularly'
+       WHEN kind = 'regression' AND risk_level = 'High' THEN 'High diabetes risk - recommend clinical assessment'
+       WHEN kind = 'regression' THEN 'Invalid risk score'
+       WHEN kind = 'classification' AND risk_level = 'High' THEN 'Diabetes detected - clinical follow-up required'
+       WHEN kind = 'classification' AND risk_level = 'Low' THEN 'No diabetes detected - maintain healthy lifestyle'
+       WHEN kind = 'classification' THEN 'Unclear classification output'
+       WHEN kind = 'error' THEN 'Model error - cannot generate clinical advice'
+       WHEN kind = 'empty' THEN 'No prediction data available'
+       ELSE 'Unsupported model type for clinical interpretation' END AS recommendation
+FROM a
+"""

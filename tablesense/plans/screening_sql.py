@@ -296,3 +296,62 @@ SELECT r.site_id, site_name, rows::BIGINT AS rows, round(mr, 4) AS missing_rate,
   round(1 - mr, 4) AS completeness, dup::BIGINT AS duplicate_rows, (mr > 0.1 OR dr > 0.05) AS at_risk
 FROM r LEFT JOIN sites USING (site_id)
 """
+
+_DATE = ("coalesce(try_strptime(trim(visit_date), '%Y-%m-%d %H:%M:%S'), try_strptime(trim(visit_date), '%Y-%m-%d'), "
+         "try_strptime(trim(visit_date), '%d/%m/%Y'))")
+
+# On the screening table the coercion turns visit_date into a timestamp and age into a number.
+TYPE_COERCION_SQL = f"""
+SELECT record_id, patient_id, site_id, {_DATE} AS visit_date, ingest_ts, glucose, bmi, bloodpressure, {_AGE} AS age,
+  insulin, pregnancies, skin, diabetes_status, triage, clinic_note, scan_path, device_fw, record_source
+FROM screenings
+"""
+
+_FILL_NUM = ("patient_id", "glucose", "bmi", "bloodpressure", "age", "insulin", "pregnancies", "skin")
+
+FILL_UNKNOWN_SQL = "WITH c AS (SELECT record_id, patient_id::DOUBLE AS patient_id, site_id, visit_date, ingest_ts, " \
+    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in ("glucose", "bmi", "bloodpressure")) \
+    + f", age, CASE WHEN isnan(insulin) THEN NULL ELSE insulin END AS insulin, pregnancies::DOUBLE AS pregnancies, " \
+    "CASE WHEN isnan(skin) THEN NULL ELSE skin END AS skin, diabetes_status, triage, clinic_note, scan_path, device_fw, " \
+    f"record_source FROM ({TYPE_COERCION_SQL}))\n" \
+    "SELECT record_id, " + ", ".join(
+        f"coalesce({c}, avg({c}) OVER ())::DOUBLE AS {c}" if c in _FILL_NUM else c
+        for c in ("patient_id", "site_id", "visit_date", "ingest_ts", "glucose", "bmi", "bloodpressure", "age",
+                  "insulin", "pregnancies", "skin")) + ", " + ", ".join(
+        f"coalesce({c}, 'Unknown') AS {c}" for c in ("diabetes_status", "triage", "clinic_note", "scan_path",
+                                                      "device_fw", "record_source")) + " FROM c"
+
+HASH_SPLIT_SQL = """
+SELECT DISTINCT record_id, CASE WHEN substr(md5(record_id::VARCHAR), 1, 2) < '33' THEN 'test' ELSE 'train' END AS split
+FROM screenings
+"""
+
+PERFORMANCE_LABELS_SQL = f"""
+WITH c AS ({CURRENT_SCREENINGS_SQL}), g AS (SELECT record_id, {_G} AS glucose FROM c),
+m AS (SELECT avg(glucose) AS m FROM g)
+SELECT record_id, glucose, CASE WHEN glucose < 0.8 * m THEN 'Needs Support' WHEN glucose > 1.2 * m THEN 'Excelling'
+  ELSE 'Average' END AS label FROM g, m
+"""
+
+ADVICE_VS_MEAN_SQL = f"""
+WITH c AS ({CURRENT_SCREENINGS_SQL}),
+l AS (""" + "\nUNION ALL\n".join(
+    f"SELECT record_id, '{col}' AS column_name, "
+    f"{'CASE WHEN isnan(' + col + ') THEN NULL ELSE ' + col + ' END' if col != 'pregnancies' else col}::DOUBLE AS value "
+    f"FROM c" for col in ("glucose", "bmi", "bloodpressure", "insulin", "pregnancies", "skin")) + """),
+v AS (SELECT * FROM l WHERE value IS NOT NULL),
+m AS (SELECT column_name, avg(value) AS column_mean FROM v GROUP BY 1)
+SELECT record_id, column_name, value, column_mean, CASE WHEN value < 0.8 * column_mean THEN 'Needs support'
+  WHEN value > 1.2 * column_mean THEN 'Excelling' ELSE 'Average' END AS advice FROM v JOIN m USING (column_name)
+"""
+
+KPI_FEATURE_STATS_SQL = f"WITH s AS (SELECT {_G} AS glucose, {_B} AS bmi, " \
+    "CASE WHEN isnan(bloodpressure) THEN NULL ELSE bloodpressure END AS bloodpressure, " \
+    f"{_AGE} AS age, CASE WHEN isnan(insulin) THEN NULL ELSE insulin END AS insulin, " \
+    "pregnancies::DOUBLE AS pregnancies, CASE WHEN isnan(skin) THEN NULL ELSE skin END AS skin FROM screenings)\n" \
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{c}' AS column_name, mean, std, mn AS min, mx AS max,
+  CASE WHEN mean <> 0 THEN coalesce(std > 0.5 * mean, false) ELSE false END AS high_variability,
+  (SELECT count(*) FROM s WHERE {c} > mean + 2 * std)::DOUBLE / nullif(nn, 0) AS outlier_rate
+FROM (SELECT avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS mn, max({c}) AS mx, count({c}) AS nn FROM s)"""
+        for c in ("glucose", "bmi", "bloodpressure", "age", "insulin", "pregnancies", "skin"))
