@@ -107,3 +107,57 @@ SELECT run_id, target, idx, prediction, risk_level,
        ELSE 'Unsupported model type for clinical interpretation' END AS recommendation
 FROM a
 """
+
+SIGMA_ANOMALIES_SQL = _VALUES + """
+, f AS (SELECT v.run_id, v.target, v.idx, v.value,
+  CASE WHEN value < mean - 2 * std THEN 'LOW_DEVIATION' WHEN value > mean + 2 * std THEN 'HIGH_DEVIATION' END AS type
+  FROM v JOIN m USING (run_id, target) WHERE std > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, target, type ORDER BY idx) AS rn FROM f WHERE type IS NOT NULL)
+SELECT run_id, target, type, idx, value FROM r WHERE rn <= 50
+"""
+
+SCENARIO_ANALYSIS_SQL = _VALUES + f"""
+, md AS (SELECT run_id, target, median(value) AS most_likely FROM v GROUP BY ALL),
+rec AS ({RECOMMENDATIONS_SQL}),
+fr AS (SELECT run_id, target, list(risk_level ORDER BY rn) AS first_risk_levels FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, target ORDER BY idx NULLS FIRST) AS rn FROM rec) WHERE rn <= 5
+  GROUP BY ALL)
+SELECT m.run_id, m.target, mean, std, mean + 1.5 * std AS best_case, mean - 1.5 * std AS worst_case, most_likely,
+  CASE WHEN std / (abs(mean) + 0.000001) > 0.5 THEN 'High volatility'
+       WHEN std / (abs(mean) + 0.000001) > 0.2 THEN 'Medium volatility' ELSE 'Stable' END AS volatility,
+  coalesce(first_risk_levels, []) AS first_risk_levels
+FROM m JOIN md USING (run_id, target) LEFT JOIN fr USING (run_id, target)
+"""
+
+EXPORT_FLAT_PREDICTIONS_SQL = """
+WITH ok AS (SELECT run_id, target, best_model FROM model_runs WHERE error IS NULL),
+j AS (SELECT p.*, ok.best_model FROM model_predictions p JOIN ok ON p.run_id = ok.run_id AND p.target = ok.target)
+SELECT run_id, target,
+  (row_number() OVER (PARTITION BY run_id, target ORDER BY idx NULLS FIRST, prediction_num NULLS FIRST,
+                      prediction_str NULLS FIRST) - 1)::BIGINT AS "index",
+  idx, CASE WHEN task = 'regression' THEN CASE WHEN isnan(prediction_num) THEN 'NaN' ELSE prediction_num::VARCHAR END
+            ELSE prediction_str END AS prediction_value, task AS task_type, best_model AS model
+FROM j
+"""
+
+INDUSTRY_ADAPTATION_SQL = f"""
+SELECT run_id, target, idx, risk_level, category,
+  CASE lower(category) WHEN 'low' THEN 'Order glucose and HbA1c assessment'
+    WHEN 'medium' THEN 'Schedule follow-up and lifestyle intervention'
+    WHEN 'high' THEN 'Continue standard monitoring protocol' END AS clinical_action,
+  CASE lower(category) WHEN 'low' THEN 'High metabolic risk detected - immediate patient review required'
+    WHEN 'medium' THEN 'Moderate risk - monitor patient trends closely'
+    WHEN 'high' THEN 'Stable metabolic profile' ELSE recommendation END AS recommendation
+FROM ({RECOMMENDATIONS_SQL})
+"""
+
+EXPORT_FLAT_RECOMMENDATIONS_SQL = f"""
+SELECT run_id, target,
+  (row_number() OVER (PARTITION BY run_id, target ORDER BY idx NULLS FIRST, prediction NULLS FIRST) - 1)::BIGINT
+  AS "index",
+  prediction, risk_level AS risk_category,
+  coalesce(CASE lower(category) WHEN 'low' THEN 'Order glucose and HbA1c assessment'
+    WHEN 'medium' THEN 'Schedule follow-up and lifestyle intervention'
+    WHEN 'high' THEN 'Continue standard monitoring protocol' END, recommendation) AS clinical_action
+FROM ({RECOMMENDATIONS_SQL})
+"""

@@ -355,3 +355,94 @@ KPI_FEATURE_STATS_SQL = f"WITH s AS (SELECT {_G} AS glucose, {_B} AS bmi, " \
   (SELECT count(*) FROM s WHERE {c} > mean + 2 * std)::DOUBLE / nullif(nn, 0) AS outlier_rate
 FROM (SELECT avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS mn, max({c}) AS mx, count({c}) AS nn FROM s)"""
         for c in ("glucose", "bmi", "bloodpressure", "age", "insulin", "pregnancies", "skin"))
+
+_ORD = "CASE column_name " + " ".join(f"WHEN '{c}' THEN {i + 1}" for i, c in enumerate(SCREENING_COLUMNS)) + " END"
+
+ISSUE_LIST_SQL = f"""
+WITH f AS (
+  SELECT 1 AS chk, {_ORD} AS ord, column_name, 'Missing Values' AS issue_type, missing::BIGINT AS affected, severity
+  FROM ({ISSUE_MISSING_VALUES_SQL})
+  UNION ALL SELECT 2, {_ORD}, column_name, 'Constant Column', NULL::BIGINT, severity FROM ({ISSUE_CONSTANT_COLUMNS_SQL})
+  UNION ALL SELECT 3, 0, 'All', 'Duplicate Rows', duplicates, severity FROM ({ISSUE_DUPLICATE_ROWS_SQL})
+  UNION ALL SELECT 4, {_ORD}, column_name, 'Outliers', outliers, severity FROM ({IQR_OUTLIERS_SQL})
+  UNION ALL SELECT 5, {_ORD}, column_name, 'High Cardinality', "unique", severity FROM ({ISSUE_HIGH_CARDINALITY_SQL})
+  UNION ALL SELECT 6, {_ORD}, column_name, 'Numeric Stored as Text', NULL::BIGINT, severity
+  FROM ({ISSUE_NUMERIC_AS_TEXT_SQL})),
+n AS (SELECT count(*) AS n FROM screenings),
+s AS (SELECT * FROM f WHERE (SELECT n FROM n) > 0
+      UNION ALL SELECT 0, 0, 'All', CASE WHEN (SELECT n FROM n) = 0 THEN 'Empty Dataset' ELSE 'No issues detected' END,
+        NULL::BIGINT, CASE WHEN (SELECT n FROM n) = 0 THEN 'Critical' ELSE 'None' END
+      WHERE (SELECT n FROM n) = 0 OR NOT EXISTS (SELECT 1 FROM f))
+SELECT row_number() OVER (ORDER BY chk, ord, column_name)::INTEGER AS issue_no, column_name, issue_type, affected,
+  severity FROM s
+"""
+
+INSIGHT_REPORT_SQL = f"""
+WITH s AS ({_CLEAN}),
+miss AS (SELECT 0 AS ord, 0 AS sub, 'missing' AS kind, NULL::VARCHAR AS column_name,
+  ({' + '.join(f'(count(*) - count({c}))' for c in SCREENING_COLUMNS)})::BIGINT AS value FROM s),
+th AS (SELECT {_ORD} AS ord, CASE rule WHEN 'elevated_glucose' THEN 0 WHEN 'critical_glucose' THEN 1
+  WHEN 'overweight' THEN 2 WHEN 'obese' THEN 3 ELSE 4 END AS sub, rule AS kind, column_name, count AS value
+  FROM ({INSIGHT_COUNTS_SQL})),
+var AS (SELECT {_ORD} AS ord, 99 AS sub, 'variability' AS kind, column_name, NULL::BIGINT AS value
+  FROM ({VARIABILITY_INSIGHTS_SQL})),
+jr AS (SELECT 1000000 AS ord, 0 AS sub, 'joint_risk' AS kind, NULL::VARCHAR AS column_name, count AS value
+  FROM ({JOINT_RISK_COUNT_SQL}) WHERE count > 0),
+a AS (SELECT * FROM miss UNION ALL SELECT * FROM th UNION ALL SELECT * FROM var UNION ALL SELECT * FROM jr),
+b AS (SELECT * FROM a UNION ALL SELECT 1000001, 0, 'low_anomaly', NULL, NULL WHERE (SELECT count(*) FROM a) <= 2)
+SELECT row_number() OVER (ORDER BY ord, sub)::INTEGER AS insight_no, kind, column_name, value FROM b
+"""
+
+KPIS_BY_REGION_MONTH_SQL = f"""
+WITH c AS ({CURRENT_SCREENINGS_SQL}),
+j AS (SELECT s.region, date_trunc('month', {_DATE})::DATE AS month, {_G} AS g, {_B} AS b
+      FROM c JOIN sites s ON c.site_id = s.site_id WHERE {_DATE} IS NOT NULL),
+k AS (SELECT region, month, count(*)::BIGINT AS visits,
+  avg(CASE WHEN g > 140 THEN 1.0 ELSE 0.0 END)::DOUBLE AS hyperglycemia_rate,
+  avg(CASE WHEN g > 180 THEN 1.0 ELSE 0.0 END)::DOUBLE AS severe_hyperglycemia_rate,
+  avg(CASE WHEN b > 30 THEN 1.0 ELSE 0.0 END)::DOUBLE AS obesity_rate FROM j GROUP BY ALL),
+r AS (SELECT *, least(100.0, round(40 * hyperglycemia_rate + 60 * severe_hyperglycemia_rate + 30 * obesity_rate, 2))
+  AS risk_score FROM k)
+SELECT *, CASE WHEN risk_score < 30 THEN 'Low Risk' WHEN risk_score < 60 THEN 'Moderate Risk' ELSE 'High Risk' END
+  AS risk_level FROM r
+"""
+
+_DRIFT_COLS = ("glucose", "bmi", "bloodpressure", "age", "insulin", "pregnancies", "skin")
+
+
+def _long_clinical(source: str, extra: str) -> str:
+    parts = []
+    for c in _DRIFT_COLS:
+        x = _AGE if c == "age" else (f"{c}::DOUBLE" if c == "pregnancies" else
+                                     f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END")
+        parts.append(f"SELECT {extra}'{c}' AS column_name, {x} AS x FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+DRIFT_BY_INGEST_DAY_SQL = "WITH l AS (" + _long_clinical("screenings", "ingest_ts::DATE AS batch, ") + """),
+m AS (SELECT batch, column_name, avg(x) AS mean, stddev_samp(x) AS std FROM l GROUP BY ALL HAVING count(x) > 0),
+p AS (SELECT *, lag(mean) OVER (PARTITION BY column_name ORDER BY batch) AS pm,
+  lag(std) OVER (PARTITION BY column_name ORDER BY batch) AS ps FROM m),
+s AS (SELECT batch, column_name, mean, std,
+  CASE WHEN pm IS NULL THEN 0.0 ELSE round(abs(mean - pm) / (abs(coalesce(ps, 0)) + 0.000001), 4) END AS drift_score
+  FROM p)
+SELECT *, CASE WHEN drift_score > 1.5 THEN 'High' WHEN drift_score > 0.8 THEN 'Medium' ELSE 'Low' END AS risk_level
+FROM s
+"""
+
+MEMORY_UPDATE_DRIFT_SQL = f"WITH c AS ({CURRENT_SCREENINGS_SQL}), l AS (" + _long_clinical("c", "") + """),
+m AS (SELECT column_name, avg(x) AS mean, stddev_samp(x) AS std FROM l GROUP BY 1),
+lm AS (SELECT column_name, arg_max({'m': mean, 's': std}, (run_ts, snapshot_id)) AS r, count(*) AS k
+  FROM drift_memory GROUP BY 1),
+last AS (SELECT column_name, r.m AS pm, r.s AS ps, k FROM lm),
+j AS (SELECT m.column_name, mean, std, CASE WHEN k IS NULL THEN mean ELSE pm END AS prev_mean,
+  CASE WHEN k IS NULL THEN std ELSE ps END AS prev_std FROM m LEFT JOIN last USING (column_name)),
+s AS (SELECT *, round(abs(mean - prev_mean) / (abs(coalesce(prev_std, 0)) + 0.000001), 4) AS drift_score FROM j)
+SELECT *, CASE WHEN drift_score > 1.5 THEN 'High' WHEN drift_score > 0.8 THEN 'Medium' ELSE 'Low' END AS risk_level
+FROM s
+"""
+
+BLANK_TEXT_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE regexp_matches({c}, '[^ \\t\\n\\r]'))::BIGINT "
+    f"AS non_blank_rows, count(*) FILTER (WHERE regexp_matches({c}, '[^ \\t\\n\\r]')) = 0 AS blank FROM screenings"
+    for c in _STRING)

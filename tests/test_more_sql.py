@@ -33,3 +33,26 @@ def test_job_matches_reference_sql(spark, request, which, job, sql, cols):
     df = job(spark, base)
     ok, why = compare(df.select(*cols) if cols else df, sql, base)
     assert ok, why
+
+
+CASES2 = [
+    (S.issue_list, SS.ISSUE_LIST_SQL),
+    (S.insight_report, SS.INSIGHT_REPORT_SQL),
+    (S.kpis_by_region_month, SS.KPIS_BY_REGION_MONTH_SQL),
+    (L.drift_by_ingest_day, SS.DRIFT_BY_INGEST_DAY_SQL),
+    (L.memory_update_drift, SS.MEMORY_UPDATE_DRIFT_SQL),
+    (T.blank_text_columns, SS.BLANK_TEXT_COLUMNS_SQL),
+    (L.sigma_anomalies, LS.SIGMA_ANOMALIES_SQL),
+    (L.scenario_analysis, LS.SCENARIO_ANALYSIS_SQL),
+    (L.export_flat_predictions, LS.EXPORT_FLAT_PREDICTIONS_SQL),
+    (L.industry_adaptation, LS.INDUSTRY_ADAPTATION_SQL),
+    (L.export_flat_recommendations, LS.EXPORT_FLAT_RECOMMENDATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES2, ids=[c[0].__name__ for c in CASES2])
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_more_jobs_match_reference_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    ok, why = compare(job(spark, base), sql, base)
+    assert ok, why
