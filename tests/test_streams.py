@@ -3,9 +3,13 @@
 import os
 import tempfile
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from compare import rows_equal
 from tablesense.plans import intake_jobs, stream_jobs
 from tablesense.sources.tables import current_screenings, read_table
+from tablesense.streaming.intake_stream import stream_intake_upsert
 from tablesense.streaming.site_kpis import site_day_kpis
 
 
@@ -33,3 +37,21 @@ def test_stream_site_daily_kpis_equals_batch(spark, sf001):
     cols = batch.columns
     ok, why = rows_equal(streamed.select(*cols).collect(), [tuple(r) for r in batch.collect()], cols)
     assert ok, why
+
+
+def test_stream_intake_over_several_batches(spark, sf001):
+    """Lines of every file spread over three input files, read one file per micro-batch."""
+    base = _small(sf001)
+    lines = read_table(spark, base, "intake_lines")
+    src = tempfile.mkdtemp(prefix="tablesense-src-")
+    for k in range(3):
+        part = lines.where((lines.line_no % 3) == k).toPandas()
+        pq.write_table(pa.Table.from_pandas(part, preserve_index=False), os.path.join(src, f"intake_part{k}.parquet"),
+                       coerce_timestamps="us")
+    state = tempfile.mkdtemp(prefix="tablesense-stream-")
+    streamed = stream_intake_upsert(spark, src, read_table(spark, base, "screenings"), state,
+                                    file_pattern="intake_part*.parquet", files_per_batch=1)
+    batch = intake_jobs.screening_upsert(spark, base)
+    cols = batch.columns
+    ok, why = rows_equal(streamed.select(*cols).collect(), [tuple(r) for r in batch.collect()], cols)
+    assert ok, why
