@@ -1,12 +1,20 @@
 """Structured Streaming: glucose and BMI KPIs per site and visit day, from screenings read as
 a stream, where each record counts once with its latest version.
 
-Late rows need no watermark: every micro-batch (``foreachBatch``) merges its rows into a
-latest-version store keyed by record and bucketed by a hash of the record id, rewriting
-only the buckets the batch touches (an idempotent ``max_by`` merge, so a replayed batch
-changes nothing). The KPI table is then aggregated from the latest versions and swapped
-in atomically, so a correction replaces its record's earlier contribution and a row
-arriving months late still lands in its visit day.
+Late rows need no watermark and nothing is dropped for lateness: every micro-batch
+(``foreachBatch``) merges its rows into a latest-version store keyed by record and
+partitioned by a hash bucket of the record id, and turns the records whose latest version
+changed into deltas: the new version's contribution minus the old one's, per
+(site, visit day). The deltas update stored sums (visits, glucose sum and count, rows above
+the glucose and BMI thresholds), partitioned by a hash of the (site, day) key. A correction
+therefore replaces its record's earlier contribution, and a row arriving months late lands
+in its visit day. Only touched partitions are read and rewritten.
+
+Sums are not idempotent, so a batch is staged first: the new latest-version buckets and the
+new sum partitions are written under ``staging/<batch id>`` and a commit marker is created;
+then the staged partitions are copied over the live ones. A batch replayed after a failure
+either finds no marker (nothing was applied yet; it is recomputed) or finds the marker and
+copies the same staged partitions again.
 """
 
 from __future__ import annotations
@@ -19,19 +27,28 @@ from pyspark.sql import functions as F
 from tablesense import sinks
 from tablesense.functions.exprs import above, nan_to_null, parse_visit_date, share_all_rows
 from tablesense.session import ensure_checkpoint_dir, scratch_path
-from tablesense.sources.tables import SCREENING_SCHEMA
+from tablesense.sources.tables import SCREENING_COLUMNS, SCREENING_SCHEMA
 
 BUCKETS = 64
+KEY_BUCKETS = 64
+SUMS_SCHEMA = "_kb int, site_id bigint, day date, visits long, glucose_sum double, glucose_n long, hyper_n long, " \
+              "obese_n long"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
 
 
 def site_day_kpis(latest: DataFrame, sites: DataFrame) -> DataFrame:
-    """Visits, mean glucose and the shares above glucose 140 / BMI 30 per (site, visit day)."""
+    """Visits, mean glucose and the shares above glucose 140 / BMI 30 per (site, visit day),
+    computed directly from latest versions (the batch form of the stream)."""
     rows = latest.withColumn("day", parse_visit_date(F.col("visit_date")).cast("date")).where(
         F.col("day").isNotNull())
     k = rows.groupBy("site_id", "day").agg(
@@ -42,20 +59,80 @@ def site_day_kpis(latest: DataFrame, sites: DataFrame) -> DataFrame:
         "site_id", "region", "day", F.col("visits").cast("long"), "avg_glucose", "hyperglycemia_rate", "obesity_rate")
 
 
-def merge_latest(batch: DataFrame, store: str) -> None:
+def _contributions(rows: DataFrame, sign: int) -> DataFrame:
+    """Signed per-record contributions to the (site, day) sums."""
+    g = nan_to_null(F.col("glucose"))
+    day = parse_visit_date(F.col("visit_date")).cast("date")
+    return rows.select("site_id", day.alias("day"), F.lit(sign).cast("long").alias("visits"),
+                       (F.coalesce(g, F.lit(0.0)) * sign).alias("glucose_sum"),
+                       (g.isNotNull().cast("long") * sign).alias("glucose_n"),
+                       (above(F.col("glucose"), 140).cast("long") * sign).alias("hyper_n"),
+                       (above(F.col("bmi"), 30).cast("long") * sign).alias("obese_n")).where(F.col("day").isNotNull())
+
+
+def _key_bucket():
+    return F.pmod(F.xxhash64(F.col("site_id"), F.col("day")), F.lit(KEY_BUCKETS)).cast("int")
+
+
+def _stage(batch: DataFrame, latest_path: str, sums_path: str, stage: str) -> None:
     spark = batch.sparkSession
-    b = batch.withColumn("_bucket", F.pmod(F.xxhash64("record_id"), F.lit(BUCKETS)).cast("int"))
-    rows = b
-    if _exists(spark, store):
-        touched = b.select("_bucket").distinct()
-        stored = spark.read.parquet(store).join(touched, "_bucket", "left_semi")
-        rows = stored.unionByName(b.select(*stored.columns))
-    others = [c for c in rows.columns if c not in ("record_id", "_bucket")]
-    merged = rows.groupBy("_bucket", "record_id").agg(
+    b = batch.select(*SCREENING_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64("record_id"), F.lit(BUCKETS))
+                                                    .cast("int"))
+    touched = b.select("_bucket").distinct()
+    cols = [*SCREENING_COLUMNS, "_bucket"]
+    old = spark.read.parquet(latest_path).join(touched, "_bucket", "left_semi").select(*cols) \
+        if _exists(spark, latest_path) else spark.createDataFrame([], b.schema).select(*cols)
+    others = [c for c in SCREENING_COLUMNS if c != "record_id"]
+    merged = old.unionByName(b).groupBy("_bucket", "record_id").agg(
         F.max_by(F.struct(*others), F.col("ingest_ts")).alias("_r")).select(
         "_bucket", "record_id", *[F.col(f"_r.{c}").alias(c) for c in others])
-    # Materialise before overwriting the buckets it was read from.
-    sinks.write_partitions(merged.checkpoint(eager=True), store, ["_bucket"])
+    sinks.write_parquet(merged, os.path.join(stage, "latest"), partition_by=["_bucket"])
+    new = spark.read.parquet(os.path.join(stage, "latest")).select(*cols)
+    # Records whose latest version changed: present on one side only, or different rows.
+    changed_old = old.exceptAll(new)
+    changed_new = new.exceptAll(old)
+    delta = _contributions(changed_new, 1).unionByName(_contributions(changed_old, -1)).groupBy("site_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("visits", "glucose_sum", "glucose_n", "hyper_n", "obese_n")]).withColumn(
+        "_kb", _key_bucket())
+    keys = delta.select("_kb").distinct()
+    current = spark.read.parquet(sums_path).join(keys, "_kb", "left_semi") if _exists(spark, sums_path) \
+        else spark.createDataFrame([], SUMS_SCHEMA)
+    sums = current.unionByName(delta).groupBy("_kb", "site_id", "day").agg(
+        *[F.sum(c).alias(c) for c in ("visits", "glucose_sum", "glucose_n", "hyper_n", "obese_n")])
+    # Groups whose visits fell to zero keep a row, so every touched key bucket is present in
+    # the staged data and replaces its live partition; readers skip zero-visit rows.
+    sinks.write_parquet(sums, os.path.join(stage, "sums"), partition_by=["_kb"])
+
+
+def _apply(spark: SparkSession, latest_path: str, sums_path: str, stage: str) -> None:
+    sinks.write_partitions(spark.read.parquet(os.path.join(stage, "latest")), latest_path, ["_bucket"])
+    sinks.write_partitions(spark.read.parquet(os.path.join(stage, "sums")), sums_path, ["_kb"])
+
+
+def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
+    spark = batch.sparkSession
+    latest_path = os.path.join(state_dir, "latest")
+    sums_path = os.path.join(state_dir, "sums")
+    stage = os.path.join(state_dir, "staging", str(batch_id))
+    marker = os.path.join(stage, "_COMMITTED")
+    if not _exists(spark, marker):
+        _stage(batch, latest_path, sums_path, stage)
+        fs, p = _fs(spark, marker)
+        fs.create(p, True).close()
+    _apply(spark, latest_path, sums_path, stage)
+
+
+def read_kpis(spark: SparkSession, state_dir: str, sites: DataFrame) -> DataFrame:
+    sums_path = os.path.join(state_dir, "sums")
+    if not _exists(spark, sums_path):
+        return spark.createDataFrame([], "site_id bigint, region string, day date, visits bigint, avg_glucose double, "
+                                         "hyperglycemia_rate double, obesity_rate double")
+    s = spark.read.parquet(sums_path).where(F.col("visits") > 0)
+    return s.join(sites.select("site_id", "region"), "site_id", "left").select(
+        "site_id", "region", "day", F.col("visits").cast("long"),
+        F.try_divide(F.col("glucose_sum"), F.col("glucose_n").cast("double")).alias("avg_glucose"),
+        (F.col("hyper_n") / F.col("visits").cast("double")).alias("hyperglycemia_rate"),
+        (F.col("obese_n") / F.col("visits").cast("double")).alias("obesity_rate"))
 
 
 def stream_site_daily_kpis(spark: SparkSession, source_dir: str, sites: DataFrame, state_dir: str | None = None,
@@ -65,16 +142,9 @@ def stream_site_daily_kpis(spark: SparkSession, source_dir: str, sites: DataFram
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_path(spark, "site-kpi-state")
     checkpoint_dir = checkpoint_dir or os.path.join(state_dir, "_stream_checkpoint")
-    store = os.path.join(state_dir, "latest")
-    kpi_path = os.path.join(state_dir, "kpis")
-
-    def on_batch(df: DataFrame, _batch_id: int) -> None:
-        merge_latest(df, store)
-        sinks.replace_table(site_day_kpis(spark.read.parquet(store).drop("_bucket"), sites), kpi_path)
-
     stream = (spark.readStream.schema(SCREENING_SCHEMA).option("pathGlobFilter", file_pattern)
               .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
     query = (stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
-             .foreachBatch(on_batch).start())
+             .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state_dir)).start())
     query.awaitTermination()
-    return sinks.read_current(spark, kpi_path)
+    return read_kpis(spark, state_dir, sites)

@@ -3,14 +3,13 @@
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from compare import rows_equal
 from tablesense.plans import intake_jobs, stream_jobs
 from tablesense.sources.tables import current_screenings, read_table
 from tablesense.streaming.intake_stream import stream_intake_upsert
-from tablesense.streaming.site_kpis import site_day_kpis
+from tablesense.streaming.site_kpis import site_day_kpis, stream_site_daily_kpis
 
 
 def _small(sf001):
@@ -45,9 +44,8 @@ def test_stream_intake_over_several_batches(spark, sf001):
     lines = read_table(spark, base, "intake_lines")
     src = tempfile.mkdtemp(prefix="tablesense-src-")
     for k in range(3):
-        part = lines.where((lines.line_no % 3) == k).toPandas()
-        pq.write_table(pa.Table.from_pandas(part, preserve_index=False), os.path.join(src, f"intake_part{k}.parquet"),
-                       coerce_timestamps="us")
+        part = lines.where((lines.line_no % 3) == k).toArrow()
+        pq.write_table(part, os.path.join(src, f"intake_part{k}.parquet"), coerce_timestamps="us")
     state = tempfile.mkdtemp(prefix="tablesense-stream-")
     streamed = stream_intake_upsert(spark, src, read_table(spark, base, "screenings"), state,
                                     file_pattern="intake_part*.parquet", files_per_batch=1)
@@ -55,3 +53,21 @@ def test_stream_intake_over_several_batches(spark, sf001):
     cols = batch.columns
     ok, why = rows_equal(streamed.select(*cols).collect(), [tuple(r) for r in batch.collect()], cols)
     assert ok, why
+
+
+def test_stream_site_kpis_over_several_batches_with_corrections(spark, sf001):
+    """Screening rows spread over three files in arrival order; later files hold corrections."""
+    base = _small(sf001)
+    table = read_table(spark, base, "screenings").orderBy("ingest_ts", "record_id").toArrow()
+    src = tempfile.mkdtemp(prefix="tablesense-src-")
+    n = table.num_rows
+    for k in range(3):
+        part = table.slice(k * n // 3, (k + 1) * n // 3 - k * n // 3)
+        pq.write_table(part, os.path.join(src, f"scr_part{k}.parquet"), coerce_timestamps="us")
+    state = tempfile.mkdtemp(prefix="tablesense-stream-")
+    sites = read_table(spark, base, "sites")
+    streamed = stream_site_daily_kpis(spark, src, sites, state, file_pattern="scr_part*.parquet", files_per_batch=1)
+    batch = site_day_kpis(current_screenings(read_table(spark, base, "screenings")), sites)
+    cols = batch.columns
+    ok, why = rows_equal(streamed.select(*cols).collect(), [tuple(r) for r in batch.collect()], cols)
+    assert ok, why
