@@ -446,3 +446,31 @@ BLANK_TEXT_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE regexp_matches({c}, '[^ \\t\\n\\r]'))::BIGINT "
     f"AS non_blank_rows, count(*) FILTER (WHERE regexp_matches({c}, '[^ \\t\\n\\r]')) = 0 AS blank FROM screenings"
     for c in _STRING)
+
+ML_READINESS_SQL = f"""
+WITH s AS ({_CLEAN}),
+a AS (SELECT ({' + '.join(f'(count(*) - count({c}))' for c in SCREENING_COLUMNS)})::DOUBLE / nullif(count(*) * 18, 0)
+        AS mr,
+  ({' + '.join(f'CASE WHEN count(DISTINCT {c}) <= 1 THEN 1 ELSE 0 END' for c in SCREENING_COLUMNS)}) AS cc,
+  ({' + '.join(f'CASE WHEN count(DISTINCT {c}) > 50 THEN 1 ELSE 0 END' for c in _STRING)}) AS hc FROM s),
+b AS (SELECT *, round(least(100.0, greatest(0.0, 100.0 - 40.0 * coalesce(mr, 0) - 5.0 * cc - 3.0 * hc)), 2) AS score
+  FROM a)
+SELECT score, cc::INTEGER AS constant_columns, hc::INTEGER AS high_cardinality_columns,
+  CASE WHEN score >= 80 THEN 'Ready' WHEN score >= 60 THEN 'Moderate' ELSE 'Poor' END AS status,
+  CASE WHEN mr < 0.05 AND score >= 80 THEN 'Excellent' WHEN score >= 60 THEN 'Good' ELSE 'Poor' END AS health FROM b
+"""
+
+# After coercion the numeric columns are these, in schema order; diabetes_status is the label.
+_NUMERICAL = ("record_id", "patient_id", "site_id", "glucose", "bmi", "bloodpressure", "age", "insulin",
+              "pregnancies", "skin")
+_TEXTUAL = ("triage", "clinic_note", "scan_path", "device_fw", "record_source")
+_ORDER = {c: i for i, c in enumerate(SCREENING_COLUMNS)}
+
+SELECT_TARGETS_SQL = f"WITH t AS ({TYPE_COERCION_SQL}), d AS (\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'numerical' AS kind, '{c}' AS column_name, {_ORDER[c]} AS ord, "
+     f"count(DISTINCT CASE WHEN isnan({c}::DOUBLE) THEN NULL ELSE {c} END) AS nd FROM t" for c in _NUMERICAL]
+    + [f"SELECT 'categorical', '{c}', {_ORDER[c]}, count(DISTINCT {c}) FROM t" for c in _TEXTUAL]) + """),
+c AS (SELECT * FROM d WHERE (kind = 'numerical' AND nd > 5) OR (kind = 'categorical' AND nd BETWEEN 2 AND 20))
+SELECT kind, rank::INTEGER AS rank, column_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY kind ORDER BY ord) AS rank FROM c) WHERE rank <= 3
+"""

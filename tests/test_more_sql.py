@@ -47,6 +47,8 @@ CASES2 = [
     (L.export_flat_predictions, LS.EXPORT_FLAT_PREDICTIONS_SQL),
     (L.industry_adaptation, LS.INDUSTRY_ADAPTATION_SQL),
     (L.export_flat_recommendations, LS.EXPORT_FLAT_RECOMMENDATIONS_SQL),
+    (S.ml_readiness, SS.ML_READINESS_SQL),
+    (S.select_targets, SS.SELECT_TARGETS_SQL),
 ]
 
 
