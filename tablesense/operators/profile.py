@@ -29,6 +29,7 @@ from tablesense.functions.exprs import (
     nan_to_null,
     q,
 )
+from tablesense.functions.quantiles import exact_quantiles
 
 
 def _by_cols(by: Sequence[str]) -> list:
@@ -81,9 +82,7 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), distinct: str = "exact",
             d = c.cast("double")
             aggs += [F.avg(d).alias(f"_mean{i}"), F.stddev_samp(d).alias(f"_std{i}"),
                      F.min(d).alias(f"_min{i}"), F.max(d).alias(f"_max{i}")]
-            if quartiles == "exact":
-                aggs.append(F.percentile(d, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_qs{i}"))
-            elif quartiles == "approx":
+            if quartiles == "approx":
                 aggs.append(F.percentile_approx(d, [0.25, 0.5, 0.75], accuracy).alias(f"_qs{i}"))
         if distinct == "approx":
             # DataSketches HLL, 2^14 buckets: about 0.8 % relative standard error, one
@@ -100,20 +99,22 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), distinct: str = "exact",
         parts = [lit_str(f.name), str(ordinal[f.name]), lit_str(f.dataType.simpleString()),
                  "true" if num else "false", "true" if is_string_type(f.dataType) else "false", f"_nn{i}"]
         parts += [f"_mean{i}", f"_std{i}", f"_min{i}", f"_max{i}"] if num else [null_d] * 4
-        if quartiles != "none":
+        if quartiles == "approx":
             parts += ([f"CAST(_qs{i}[0] AS DOUBLE)", f"CAST(_qs{i}[1] AS DOUBLE)", f"CAST(_qs{i}[2] AS DOUBLE)"]
                       if num else [null_d] * 3)
         if distinct == "approx":
             parts.append(f"_nd{i}")
         rows.append(", ".join(parts))
     names = ["column_name", "ordinal", "data_type", "is_numeric", "is_string", "non_null", "mean", "std", "min", "max"]
-    if quartiles != "none":
+    if quartiles == "approx":
         names += ["p25", "p50", "p75"]
     if distinct == "approx":
         names.append("distinct_count")
     long = wide.selectExpr(*[q(b) for b in by], "_rows AS rows",
                            f"stack({len(fields)}, {', '.join(rows)}) AS ({', '.join(names)})")
     long = long.withColumn("null_count", F.col("rows") - F.col("non_null"))
+    if quartiles == "exact":
+        long = long.join(_exact_quartiles(clean, fields, by), [*by, "column_name"], "left")
     if distinct == "exact":
         nd = (value_counts(df, [f.name for f in fields], by)
               .groupBy(*by, "column_name").agg(F.count(F.lit(1)).alias("distinct_count")))
@@ -124,6 +125,20 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), distinct: str = "exact",
     return long
 
 
+def _exact_quartiles(clean: DataFrame, fields, by: Sequence[str]) -> DataFrame:
+    """Exact quartiles of the numeric columns per group, computed without one task holding a
+    whole column (see ``tablesense.functions.quantiles``)."""
+    nums = [f.name for f in fields if is_numeric_type(f.dataType)]
+    if not nums:
+        return clean.sparkSession.createDataFrame(
+            [], ", ".join([f"{q(b)} {clean.schema[b].dataType.simpleString()}" for b in by]
+                          + ["column_name string", "p25 double", "p50 double", "p75 double"]))
+    args = ", ".join(f"{lit_str(c)}, CAST({q(c)} AS DOUBLE)" for c in nums)
+    lv = clean.selectExpr(*[q(b) for b in by], f"stack({len(nums)}, {args}) AS (column_name, x)")
+    qs = exact_quantiles(lv, [*by, "column_name"], "x", [0.25, 0.5, 0.75])
+    return qs.select(*by, "column_name", F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"))
+
+
 def null_share(stats: DataFrame) -> DataFrame:
     return stats.withColumn("null_share", F.try_divide(F.col("null_count"), F.col("rows").cast("double")))
 

@@ -172,3 +172,24 @@ def test_replace_table_and_partition_rerun(spark):
     other = t1.withColumn("snapshot_id", F.lit("20250102_000000"))
     sinks.write_partitions(other, os.path.join(base, "s"), ["snapshot_id"])
     assert spark.read.parquet(os.path.join(base, "s")).count() == 3
+
+
+def test_exact_quantiles_bucketed_path_matches_numpy(spark):
+    import numpy as np
+
+    from tablesense.functions.quantiles import exact_quantiles
+
+    rnd = random.Random(3)
+    rows = []
+    for i in range(4000):
+        g = "hot" if i % 3 else rnd.choice(["a", "b"])
+        v = 7.0 if (g == "hot" and i % 5 == 0) else float(rnd.randint(0, 900)) / 3
+        rows.append((g, v if i % 17 else None))
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {r["g"]: [r[f"q{i}"] for i in range(len(probs))]
+           for r in exact_quantiles(df, ["g"], "x", probs, direct_limit=500, rows_per_bucket=60).collect()}
+    for g in ("hot", "a", "b"):
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        expect = np.percentile(vals, [p * 100 for p in probs], method="linear")
+        assert np.allclose(got[g], expect, rtol=0, atol=1e-9), (g, got[g], expect)
