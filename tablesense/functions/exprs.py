@@ -144,3 +144,12 @@ def md5_split(key: Column, test_below: str = "33") -> Column:
     """'test' when the first two hex digits of md5(decimal key) sort below ``test_below``."""
     h = F.md5(key.cast("string"))
     return F.when(F.substring(h, 1, 2) < F.lit(test_below), F.lit("test")).otherwise(F.lit("train"))
+
+
+# Characters not allowed in file names on common systems; they and spaces become '_'.
+UNSAFE_FILE_NAME_CHARS = r'[<>:"/\\|?*]'
+
+
+def safe_file_name(c: Column) -> Column:
+    """A value made safe to use as a file name (chart or export names per column)."""
+    return F.regexp_replace(F.regexp_replace(c.cast("string"), UNSAFE_FILE_NAME_CHARS, "_"), " ", "_")
