@@ -18,6 +18,7 @@ BEST_MODEL_TARGETS = (("glucose", "regression"), ("bmi", "regression"), ("bloodp
 
 
 def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current screenings after type coercion, materialised once for the model jobs."""
     return C.coerce_types(materialized(current_screenings(read_table(spark, base_dir, "screenings"))))[0]
 
 
@@ -48,18 +49,21 @@ def _fit_each(spark, base_dir, targets, model_name):
 
 
 def fit_forest_regressor(spark, base_dir):
+    """Hold-out R² of a 50-tree random forest for glucose, BMI and blood pressure."""
     res = _fit_each(spark, base_dir, BEST_MODEL_TARGETS[:3], "RandomForest")
     return spark.createDataFrame([(r.target, r.score, r.train_rows, r.test_rows) for r in res],
                                  "target string, r2 double, train_rows bigint, test_rows bigint")
 
 
 def fit_boosted_regressor(spark, base_dir):
+    """Hold-out R² of 50-round gradient-boosted trees for glucose, BMI and blood pressure."""
     res = _fit_each(spark, base_dir, BEST_MODEL_TARGETS[:3], "GradientBoosting")
     return spark.createDataFrame([(r.target, r.score, r.train_rows, r.test_rows) for r in res],
                                  "target string, r2 double, train_rows bigint, test_rows bigint")
 
 
 def fit_forest_classifier(spark, base_dir):
+    """Hold-out accuracy of a 100-tree forest for the diabetes label and triage."""
     res = _fit_each(spark, base_dir, BEST_MODEL_TARGETS[3:], "RandomForestClassifier")
     return spark.createDataFrame([(r.target, r.score, r.classes, r.train_rows, r.test_rows, r.error) for r in res],
                                  "target string, accuracy double, classes int, train_rows bigint, test_rows bigint, "
@@ -67,6 +71,7 @@ def fit_forest_classifier(spark, base_dir):
 
 
 def fit_logistic_classifier(spark, base_dir):
+    """Hold-out accuracy of a logistic regression of the diabetes label, with samples."""
     df = model_table(spark, base_dir)
     res = MD.fit(df, "diabetes_status", "classification", "LogisticRegression", list(MD.CLINICAL_NUMERIC), [],
                  min_rows=10)
@@ -104,6 +109,7 @@ def _linear_contributions(spark, base_dir) -> DataFrame:
 
 
 def linear_feature_importance(spark, base_dir, top: int = 10):
+    """Features of the glucose linear model ranked by mean absolute contribution."""
     from pyspark.sql import Window
 
     c = _linear_contributions(spark, base_dir)
@@ -114,12 +120,14 @@ def linear_feature_importance(spark, base_dir, top: int = 10):
 
 
 def linear_row_contributions(spark, base_dir, rows: int = 5):
+    """Per-feature contributions of the glucose linear model for the first records."""
     c = _linear_contributions(spark, base_dir)
     first = c.select("record_id").distinct().orderBy("record_id").limit(rows)
     return c.join(first, "record_id").select("record_id", "feature", "value", "contribution")
 
 
 def forest_feature_importance(spark, base_dir, top: int = 10):
+    """Input columns ranked by the diabetes-label forest's own importance."""
     num, cat = MD.classification_features("diabetes_status")
     res = MD.fit(model_table(spark, base_dir), "diabetes_status", "classification", "RandomForestClassifier", num, cat)
     imp = sorted(MD.forest_importance(res, num, cat), key=lambda x: (-x[1], x[0]))[:top]

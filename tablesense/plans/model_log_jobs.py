@@ -38,30 +38,37 @@ def _recs(spark, base_dir) -> DataFrame:
 
 
 def recommendations(spark, base_dir):
+    """Risk levels and advice per logged run, target and predicted record."""
     return _recs(spark, base_dir)
 
 
 def industry_adaptation(spark, base_dir, industry: str = "diabetes"):
+    """Recommendation rows reworded for an industry (clinical wording for health)."""
     return R.industry_adaptation(_recs(spark, base_dir), industry)
 
 
 def sigma_anomalies(spark, base_dir):
+    """Logged regression predictions beyond two standard deviations, first fifty per side."""
     return PP.sigma_anomalies(_runs(spark, base_dir), _preds(spark, base_dir))
 
 
 def alert_counts(spark, base_dir):
+    """Per run and target: prediction moments, deviation counts and a review signal."""
     return PP.alert_counts(_runs(spark, base_dir), _preds(spark, base_dir))
 
 
 def scenario_analysis(spark, base_dir):
+    """Best, worst and most likely outcome per run and target, volatility and first advice."""
     return PP.scenario_analysis(_runs(spark, base_dir), _preds(spark, base_dir), _recs(spark, base_dir))
 
 
 def r2_by_run_target(spark, base_dir):
+    """R² of every logged regression run and target, recomputed from its predictions."""
     return PP.r2_by_run_target(_preds(spark, base_dir))
 
 
 def accuracy_by_run_target(spark, base_dir):
+    """Accuracy of every logged classification run and target, recomputed."""
     return PP.accuracy_by_run_target(_preds(spark, base_dir))
 
 
@@ -72,10 +79,12 @@ def cleaned_screenings(spark, base_dir) -> DataFrame:
 
 
 def self_critic_by_run(spark, base_dir):
+    """Trust of each logged run from data-quality and model risk points."""
     return CR.self_critic_by_run(_runs(spark, base_dir), _preds(spark, base_dir), cleaned_screenings(spark, base_dir))
 
 
 def impact_estimate(spark, base_dir):
+    """Revenue, cost and net impact per regression model row, scaled by the run's critic flags."""
     runs, preds = _runs(spark, base_dir), _preds(spark, base_dir)
     critic = CR.self_critic_by_run(runs, preds, cleaned_screenings(spark, base_dir))
     return PP.impact_estimate(runs, preds, critic)
@@ -91,10 +100,12 @@ def clinical_decisions(spark, base_dir):
 
 
 def smoothed_confidence(spark, base_dir):
+    """Mean of the last fifty model confidences per target, at every run."""
     return M.smoothed_confidence(_runs(spark, base_dir))
 
 
 def drift_from_memory(spark, base_dir):
+    """Drift of every saved column statistic against the previous one."""
     return M.drift_from_memory(read_table(spark, base_dir, "drift_memory"))
 
 
@@ -121,6 +132,7 @@ def memory_update_drift(spark, base_dir, out_dir: str | None = None, run_time: d
 
 
 def drift_by_ingest_day(spark, base_dir):
+    """Day-over-day drift of each clinical column, one batch per ingest day."""
     coerced = C.coerce_types(read_table(spark, base_dir, "screenings"))[0]
     return M.drift_by_batch(coerced.withColumn("batch", F.to_date("ingest_ts")), "batch")
 
@@ -138,6 +150,7 @@ def export_flat_predictions(spark, base_dir, out_dir: str | None = None):
 
 
 def export_flat_recommendations(spark, base_dir, out_dir: str | None = None):
+    """Export rows of the recommendations with position and clinical action."""
     flat = X.flat_recommendations(_recs(spark, base_dir))
     if out_dir is not None:
         sinks.write_csv(flat, f"{out_dir}/recommendations_csv")
@@ -145,6 +158,7 @@ def export_flat_recommendations(spark, base_dir, out_dir: str | None = None):
 
 
 def run_summary(spark, base_dir, out_dir: str | None = None):
+    """Per run: targets modelled, models without error, failures; CSV under ``out_dir``."""
     s = X.run_summary(_runs(spark, base_dir))
     if out_dir is not None:
         sinks.write_csv(s, f"{out_dir}/run_summary_csv")
@@ -152,11 +166,13 @@ def run_summary(spark, base_dir, out_dir: str | None = None):
 
 
 def report_join(spark, base_dir):
+    """Each exported prediction with its recommendation, for the per-target report."""
     runs, preds = _runs(spark, base_dir), _preds(spark, base_dir)
     return X.report_join(X.flat_predictions(runs, preds), R.recommendations(runs, preds))
 
 
 def flatten_report_records(spark, base_dir):
+    """Nested report records of the model log as flat underscore-named columns."""
     return X.flatten(X.nested_model_records(_runs(spark, base_dir)))
 
 
