@@ -8,6 +8,7 @@ fill) are split in two: one aggregate pass that returns a small plan to the driv
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -207,6 +208,7 @@ def autofix(df: DataFrame, null_threshold: float = 0.2) -> AutofixResult:
         log.append((3, c, "drop_constant", None))
     final = deduped.drop(*constant)
     log_df = spark.createDataFrame(log, AUTOFIX_LOG_SCHEMA)
+    logging.getLogger(__name__).info("autofix final shape: %d rows, %d columns", after, len(final.columns))
     return AutofixResult(final, log_df, int(after), len(final.columns))
 
 

@@ -10,6 +10,7 @@ from tablesense import sinks
 from tablesense.operators import clean as C
 from tablesense.operators import models as MD
 from tablesense.operators.records import performance_labels
+from tablesense.session import scratch_path
 from tablesense.sources.tables import current_screenings, materialized, read_table
 
 LINEAR_FEATURES = ("bmi", "bloodpressure", "age", "insulin", "pregnancies", "skin")
@@ -23,19 +24,20 @@ def model_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_best_models(spark, base_dir, out_dir: str | None = None):
-    """One model row per target: the best candidate by hold-out score; with ``out_dir`` the
-    models table and the hold-out predictions per target and record are written."""
+    """One model row per target: the best candidate by hold-out score. The models table and the
+    hold-out predictions per target and record are written under ``out_dir`` (else a new
+    folder in the checkpoint directory)."""
     df = model_table(spark, base_dir)
     rows, preds = MD.train_best(df, BEST_MODEL_TARGETS)
     models = spark.createDataFrame(rows, "target string, task string, best_model string, score double, "
                                          "train_rows bigint, error string")
-    if out_dir is not None:
-        sinks.write_parquet(models, f"{out_dir}/models")
-        if preds:
-            allp = preds[0]
-            for p in preds[1:]:
-                allp = allp.unionByName(p)
-            sinks.write_parquet(allp, f"{out_dir}/holdout_predictions")
+    out_dir = out_dir or scratch_path(spark, "models")
+    sinks.write_parquet(models, f"{out_dir}/models")
+    if preds:
+        allp = preds[0]
+        for p in preds[1:]:
+            allp = allp.unionByName(p)
+        sinks.write_parquet(allp, f"{out_dir}/holdout_predictions")
     return models
 
 
@@ -94,7 +96,8 @@ def fit_linear_regression(spark, base_dir, model_dir: str | None = None):
     """Least-squares glucose model: one row per term with the hold-out R²; the fitted
     pipeline is saved under ``model_dir`` for scoring."""
     data, res = _linear(spark, base_dir)
-    if model_dir is not None and res.model is not None:
+    model_dir = model_dir or scratch_path(spark, "glucose-linear-model")
+    if res.model is not None:
         res.model.write().overwrite().save(model_dir)
     terms = MD.linear_terms(res, LINEAR_FEATURES)
     return spark.createDataFrame([(t, c, res.score, res.train_rows, res.test_rows) for t, c in terms],
@@ -142,7 +145,8 @@ def hybrid_text_classifier(spark, base_dir, out_dir: str | None = None):
     df = cur.join(labels, "record_id")
     numeric = ["bmi", "bloodpressure", "insulin", "pregnancies", "skin"]
     (n_train, n_test, acc, err), pred = MD.hybrid_text_classifier(df, "clinic_note", "perf_label", numeric)
-    if out_dir is not None and pred is not None:
+    out_dir = out_dir or scratch_path(spark, "hybrid-text-classifier")
+    if pred is not None:
         sinks.write_parquet(pred, f"{out_dir}/holdout_predictions")
     return spark.createDataFrame([(n_train, n_test, acc, err)],
                                  "train_rows bigint, test_rows bigint, accuracy double, error string")

@@ -118,16 +118,17 @@ def confidence_history_compaction(spark, base_dir, out_dir: str | None = None):
 
 
 def memory_update_drift(spark, base_dir, out_dir: str | None = None, run_time: dt.datetime | None = None):
-    """Drift of the current screenings against the memory; appends the snapshot and the new
-    statistics under ``out_dir`` in partitions keyed by the run time (a rerun replaces them)."""
+    """Drift of the current screenings against the memory. The snapshot of the input and the new
+    statistics are appended under ``out_dir`` (else a new folder in the checkpoint directory)
+    in partitions keyed by the run time, so a rerun of the same run replaces them."""
     cur = C.coerce_types(current_screenings(read_table(spark, base_dir, "screenings")))[0]
     memory = read_table(spark, base_dir, "drift_memory")
     drift = M.memory_update_drift(cur, memory)
-    if out_dir is not None:
-        stamp = (run_time or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
-        sinks.write_partitions(X.dataset_snapshot(cur, stamp), f"{out_dir}/snapshots", ["snapshot_id"])
-        stats = drift.select(F.lit(stamp).alias("run_stamp"), "column_name", "mean", "std", "row_count")
-        sinks.write_partitions(stats, f"{out_dir}/stats_history", ["run_stamp"])
+    out_dir = out_dir or scratch_path(spark, "memory")
+    stamp = (run_time or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
+    sinks.write_partitions(X.dataset_snapshot(cur, stamp), f"{out_dir}/snapshots", ["snapshot_id"])
+    stats = drift.select(F.lit(stamp).alias("run_stamp"), "column_name", "mean", "std", "row_count")
+    sinks.write_partitions(stats, f"{out_dir}/stats_history", ["run_stamp"])
     return drift.drop("row_count")
 
 
@@ -138,30 +139,30 @@ def drift_by_ingest_day(spark, base_dir):
 
 
 def export_flat_predictions(spark, base_dir, out_dir: str | None = None):
-    """Export rows of the predictions; written as CSV and JSON lines with a run summary when
-    ``out_dir`` is given."""
+    """Export rows of the predictions, written as CSV (with header) and JSON lines next to a
+    run summary CSV under ``out_dir`` (else a new folder in the checkpoint directory)."""
     runs = _runs(spark, base_dir)
     flat = X.flat_predictions(runs, _preds(spark, base_dir))
-    if out_dir is not None:
-        sinks.write_csv(flat, f"{out_dir}/predictions_csv")
-        sinks.write_json_lines(flat, f"{out_dir}/predictions_json")
-        sinks.write_csv(X.run_summary(runs), f"{out_dir}/run_summary_csv")
+    out_dir = out_dir or scratch_path(spark, "export-predictions")
+    sinks.write_csv(flat, f"{out_dir}/predictions_csv")
+    sinks.write_json_lines(flat, f"{out_dir}/predictions_json")
+    sinks.write_csv(X.run_summary(runs), f"{out_dir}/run_summary_csv")
     return flat
 
 
 def export_flat_recommendations(spark, base_dir, out_dir: str | None = None):
     """Export rows of the recommendations with position and clinical action."""
     flat = X.flat_recommendations(_recs(spark, base_dir))
-    if out_dir is not None:
-        sinks.write_csv(flat, f"{out_dir}/recommendations_csv")
+    out_dir = out_dir or scratch_path(spark, "export-recommendations")
+    sinks.write_csv(flat, f"{out_dir}/recommendations_csv")
     return flat
 
 
 def run_summary(spark, base_dir, out_dir: str | None = None):
     """Per run: targets modelled, models without error, failures; CSV under ``out_dir``."""
     s = X.run_summary(_runs(spark, base_dir))
-    if out_dir is not None:
-        sinks.write_csv(s, f"{out_dir}/run_summary_csv")
+    out_dir = out_dir or scratch_path(spark, "run-summary")
+    sinks.write_csv(s, f"{out_dir}/run_summary_csv")
     return s
 
 
@@ -178,10 +179,12 @@ def flatten_report_records(spark, base_dir):
 
 def dataset_snapshot(spark: SparkSession, base_dir: str, snapshot_id: str | None = None,
                      out_dir: str | None = None):
-    """The current screenings stamped with the run time; stored partitioned by snapshot id when
-    ``out_dir`` is given (a rerun with the same id replaces its partition)."""
+    """The current screenings stamped with the run time, appended to a store partitioned by
+    snapshot id (``out_dir``, else a new folder in the checkpoint directory); a rerun with the
+    same id replaces its partition. Returns the stored snapshot."""
     sid = snapshot_id or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     snap = X.dataset_snapshot(current_screenings(read_table(spark, base_dir, "screenings")), sid)
-    if out_dir is not None:
-        sinks.write_partitions(snap, out_dir, ["snapshot_id"])
-    return snap
+    out_dir = out_dir or scratch_path(spark, "snapshots")
+    sinks.write_partitions(snap, out_dir, ["snapshot_id"])
+    stored = spark.read.parquet(out_dir).where(F.col("snapshot_id") == sid)
+    return stored.select("snapshot_id", *[c for c in snap.columns if c != "snapshot_id"])

@@ -193,3 +193,15 @@ def test_exact_quantiles_bucketed_path_matches_numpy(spark):
         vals = np.array([v for k, v in rows if k == g and v is not None])
         expect = np.percentile(vals, [p * 100 for p in probs], method="linear")
         assert np.allclose(got[g], expect, rtol=0, atol=1e-9), (g, got[g], expect)
+
+
+def test_snapshot_rerun_replaces_its_partition(spark, sf001):
+    from tablesense.plans import model_log_jobs as L
+
+    store = tempfile.mkdtemp(prefix="tablesense-snap-")
+    first = L.dataset_snapshot(spark, sf001, "20250101_000000", store).count()
+    L.dataset_snapshot(spark, sf001, "20250101_000000", store)
+    L.dataset_snapshot(spark, sf001, "20250102_000000", store)
+    assert spark.read.parquet(store).groupBy("snapshot_id").count().collect() and \
+        {r["snapshot_id"]: r["count"] for r in spark.read.parquet(store).groupBy("snapshot_id").count().collect()} \
+        == {"20250101_000000": first, "20250102_000000": first}
