@@ -57,8 +57,9 @@ def replace_table(df: DataFrame, path: str) -> str:
     """Replace the table stored under ``path`` atomically for readers of ``read_current``.
 
     The rows are written to a new version folder ``path/v-<id>``; only after that write has
-    finished is the pointer ``path/_CURRENT`` switched by a rename, which is atomic on
-    HDFS-like file systems. Readers see either the old or the new version, never a mix.
+    finished is the pointer ``path/_CURRENT`` switched by a rename with overwrite, which is
+    atomic on HDFS-like file systems. Readers see either the old or the new version, never a
+    mix. Earlier versions stay in place for readers that still use them.
     """
     spark = df.sparkSession
     version = f"v-{uuid.uuid4().hex}"
@@ -71,9 +72,13 @@ def replace_table(df: DataFrame, path: str) -> str:
     out.write(bytearray(version.encode("utf-8")))
     out.close()
     cur = jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_CURRENT"))
-    if fs.exists(cur):
-        fs.delete(cur, False)
-    fs.rename(tmp, cur)
+    # Rename with overwrite swaps the pointer in one step; readers never see it missing.
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    src, dst = fs.makeQualified(tmp), fs.makeQualified(cur)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(src.toUri(), conf).rename(src, dst, options)
     return target
 
 
