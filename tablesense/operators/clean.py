@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablesense.functions.exprs import (
     ascii_only,
@@ -226,7 +225,3 @@ def ascii_only_text(df: DataFrame, column: str = "clinic_note", out: str = "asci
                     null_text: str = "None") -> DataFrame:
     """Strip characters above U+007F; null becomes ``null_text`` as a printed report shows it."""
     return df.withColumn(out, F.coalesce(ascii_only(F.col(q(column))), F.lit(null_text)))
-
-
-def numeric_like(dtype: T.DataType) -> bool:
-    return is_numeric_type(dtype)
