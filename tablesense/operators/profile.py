@@ -143,9 +143,12 @@ def null_share(stats: DataFrame) -> DataFrame:
     return stats.withColumn("null_share", F.try_divide(F.col("null_count"), F.col("rows").cast("double")))
 
 
-def column_profile(df: DataFrame, by: Sequence[str] = (), approx: bool = False) -> DataFrame:
-    """Profile every column: nulls, distinct values, numeric statistics, variance and cardinality flags."""
-    st = null_share(column_stats(df, by, distinct="approx" if approx else "exact"))
+def column_profile(df: DataFrame, by: Sequence[str] = (), approx: bool = False,
+                   stats: DataFrame | None = None) -> DataFrame:
+    """Profile every column: nulls, distinct values, numeric statistics, variance and cardinality flags.
+
+    ``stats`` may hold ``column_stats`` computed once and shared by several reports."""
+    st = null_share(stats if stats is not None else column_stats(df, by, distinct="approx" if approx else "exact"))
     cols = [*by, "column_name", "ordinal", "data_type", "null_count", "null_share",
             F.col("distinct_count").alias("distinct_estimate" if approx else "distinct_count"),
             "mean", "std", "min", "max",
@@ -201,9 +204,9 @@ def table_size_estimate(df: DataFrame) -> DataFrame:
         F.round(F.coalesce("bytes", F.lit(0)) / F.lit(1024.0 * 1024.0), 4).alias("size_mb"))
 
 
-def ml_readiness(df: DataFrame) -> DataFrame:
+def ml_readiness(df: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Readiness score 100 - 40*missing_rate - 5*constant - 3*high-cardinality, with status and health."""
-    st = column_stats(df)
+    st = stats if stats is not None else column_stats(df)
     agg = st.agg(
         F.try_divide(F.sum("null_count"), (F.first("rows") * F.count(F.lit(1))).cast("double")).alias("mr"),
         F.sum((F.col("distinct_count") <= 1).cast("int")).alias("constant_columns"),

@@ -39,9 +39,11 @@ def constant_columns_with_nulls(stats: DataFrame, by: Sequence[str] = ()) -> Dat
     return stats.where(n_values <= 1).select(*by, "column_name", "ordinal", F.lit("Medium").alias("severity"))
 
 
-def duplicate_rows(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Duplicates = rows - distinct rows, share and severity (High above 10 %); no row when none."""
-    rc = row_counts(df, by)
+def duplicate_rows(df: DataFrame, by: Sequence[str] = (), counts: DataFrame | None = None) -> DataFrame:
+    """Duplicates = rows - distinct rows, share and severity (High above 10 %); no row when none.
+
+    ``counts`` may hold the output of ``row_counts`` computed once and shared."""
+    rc = counts if counts is not None else row_counts(df, by)
     share = F.try_divide((F.col("rows") - F.col("distinct_rows")), F.col("rows").cast("double"))
     return rc.where(F.col("rows") > F.col("distinct_rows")).select(
         *by, (F.col("rows") - F.col("distinct_rows")).cast("long").alias("duplicates"), share.alias("share"),
@@ -114,7 +116,7 @@ ISSUE_SCHEMA = "issue_no int, column_name string, issue_type string, affected bi
 
 
 def issue_list(df: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ("record_id", "ingest_ts"),
-               stats: DataFrame | None = None) -> DataFrame:
+               stats: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """All findings in check order (missing, constant, duplicates, outliers, cardinality, numeric
     text), by column position within a check, numbered from 1 per group; a status row when a
     group has no findings ('No issues detected')."""
@@ -127,7 +129,7 @@ def issue_list(df: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ("r
         constant_columns_with_nulls(st, by).select(*by, F.lit(2).alias("check"), "ordinal", "column_name",
                                                    F.lit("Constant Column").alias("issue_type"),
                                                    F.lit(None).cast("long").alias("affected"), "severity"),
-        duplicate_rows(df, by).select(*by, F.lit(3).alias("check"), F.lit(0).alias("ordinal"),
+        duplicate_rows(df, by, counts).select(*by, F.lit(3).alias("check"), F.lit(0).alias("ordinal"),
                                       F.lit("All").alias("column_name"), F.lit("Duplicate Rows").alias("issue_type"),
                                       F.col("duplicates").alias("affected"), "severity"),
         iqr_outliers(df, by).select(*by, F.lit(4).alias("check"), "ordinal", "column_name",
@@ -169,13 +171,22 @@ def issue_list(df: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ("r
 CLINICAL_KEYS = ("glucose", "bmi", "insulin", "bloodpressure", "age")
 
 
-def _health_inputs(df: DataFrame, by: Sequence[str]) -> DataFrame:
+def _health_inputs(df: DataFrame, by: Sequence[str], stats: DataFrame | None = None,
+                   counts: DataFrame | None = None) -> DataFrame:
     """Per group: rows, null cells, cells, distinct rows and constant columns.
 
     Grouping columns that belong to the table still count as table columns, so they
-    are carried as copies under private names while grouping.
+    are carried as copies under private names while grouping. For the whole table,
+    ``stats`` (``column_stats``) and ``counts`` (``row_counts``) may be passed in when they
+    were computed once for several reports.
     """
     by = list(by)
+    if not by and stats is not None:
+        per = stats.agg(F.first("rows").alias("rows"), F.sum("null_count").alias("null_cells"),
+                        F.count(F.lit(1)).alias("ncols"),
+                        F.sum((F.col("distinct_count") <= 1).cast("int")).alias("constant_columns"))
+        rc = (counts if counts is not None else row_counts(df)).select("distinct_rows")
+        return per.crossJoin(rc)
     keys = [f"_g{i}" for i in range(len(by))]
     grouped = df.select(*[F.col(q(b)).alias(k) for b, k in zip(by, keys)], *[q(c) for c in df.columns])
     st = column_stats(grouped, keys)
@@ -189,10 +200,10 @@ def _health_inputs(df: DataFrame, by: Sequence[str]) -> DataFrame:
                          *[c for c in joined.columns if c not in keys])
 
 
-def quality_score(df: DataFrame) -> DataFrame:
+def quality_score(df: DataFrame, stats: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Clinical data-quality score 0-100 with risk level and four risk flags."""
     clinical = [c for c in df.columns if any(k in c.lower() for k in CLINICAL_KEYS)]
-    h = _health_inputs(df, [])
+    h = _health_inputs(df, [], stats, counts)
     mr = F.col("null_cells") / F.greatest(F.col("rows") * F.col("ncols"), F.lit(1)).cast("double")
     dr = (F.col("rows") - F.coalesce(F.col("distinct_rows"), F.lit(0))) / F.greatest(F.col("rows"), F.lit(1)).cast(
         "double")
@@ -214,10 +225,11 @@ def quality_score(df: DataFrame) -> DataFrame:
         F.lit("High" if len(clinical) < 2 else "Low").alias("feature_gap"))
 
 
-def data_health(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def data_health(df: DataFrame, by: Sequence[str] = (), stats: DataFrame | None = None,
+                counts: DataFrame | None = None) -> DataFrame:
     """Missing rate, duplicate rate, completeness, duplicate rows, constant columns and a risk flag."""
     by = list(by)
-    h = _health_inputs(df, by)
+    h = _health_inputs(df, by, stats, counts)
     mr = F.col("null_cells") / F.greatest(F.col("rows") * F.col("ncols"), F.lit(1)).cast("double")
     dup = F.col("rows") - F.coalesce(F.col("distinct_rows"), F.lit(0))
     dr = dup / F.greatest(F.col("rows"), F.lit(1)).cast("double")

@@ -61,18 +61,22 @@ def full_analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None
     fixed = C.autofix(coerced)
     cleaned = C.fill_unknown(fixed.cleaned)
     current = C.coerce_types(current_screenings(raw))[0]
-    stats = P.column_stats(raw).cache()
+    # The exact column statistics and the row counts feed several sections: computed once,
+    # then read back from the checkpoint folder (a few rows; the lineage is cut).
+    stats = P.column_stats(raw).checkpoint(eager=True)
+    counts = Q.row_counts(raw).checkpoint(eager=True)
     recs = R.recommendations(runs, preds)
     critic = CR.self_critic_by_run(runs, preds, cleaned)
     kpis = K.global_kpis(coerced)
     sections: dict[str, DataFrame] = {
         "coercion": coercion,
         "autofix_log": fixed.log,
-        "profile": P.column_profile(raw),
-        "issues_raw": Q.issue_list(raw, stats=stats),
+        "profile": P.column_profile(raw, stats=stats),
+        "ml_readiness": P.ml_readiness(raw, stats=stats),
+        "issues_raw": Q.issue_list(raw, stats=stats, counts=counts),
         "issues_clean": Q.issue_list(cleaned),
-        "quality_score": Q.quality_score(raw),
-        "data_health": Q.data_health(raw),
+        "quality_score": Q.quality_score(raw, stats, counts),
+        "data_health": Q.data_health(raw, stats=stats, counts=counts),
         "global_kpis": kpis,
         "risk_score": K.population_risk_score(coerced),
         "kpi_features": K.kpi_feature_stats(coerced),
@@ -96,9 +100,7 @@ def full_analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None
         rows, holdout = train_best(current, BEST_MODEL_TARGETS)
         sections["models"] = spark.createDataFrame(
             rows, "target string, task string, best_model string, score double, train_rows bigint, error string")
-    result = _write_sections(spark, sections, out_dir, {"snapshot": ["snapshot_id"], "drift": ["run_stamp"]})
-    stats.unpersist()
-    return result
+    return _write_sections(spark, sections, out_dir, {"snapshot": ["snapshot_id"], "drift": ["run_stamp"]})
 
 
 def report_sections_write(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
