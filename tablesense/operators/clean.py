@@ -64,6 +64,7 @@ def plan_coercion(df: DataFrame) -> CoercionPlan:
             targets[c], parsed[c] = "timestamp_ntz", dates
         elif nums > rows / 2:
             targets[c], parsed[c] = "double", nums
+    logging.getLogger(__name__).info("coercion: %s", ", ".join(f"{c} -> {t}" for c, t in targets.items()) or "none")
     return CoercionPlan(targets, rows, parsed)
 
 
