@@ -68,10 +68,17 @@ def non_blank_text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[s
             and not blank.get(f.name, True)]
 
 
-def column_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 50) -> tuple[DataFrame, DataFrame]:
-    """(vocabulary, weights) of per-column TF-IDF with a top-k vocabulary per column."""
+def column_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 50,
+                 materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(vocabulary, weights) of per-column TF-IDF with a top-k vocabulary per column.
+
+    The term counts feed both the vocabulary and the weights; with ``materialize`` they are
+    written once to the checkpoint folder instead of being tokenised and shuffled twice.
+    """
     texts = long_texts(df, key, columns)
     tf = term_counts(texts, key)
+    if materialize:
+        tf = tf.checkpoint(eager=True)
     vocab = vocabulary(tf, k)
     n_docs = df.agg(F.count(F.lit(1)).alias("_n"))
     weights = tfidf_weights(tf, vocab, n_docs, key).withColumn(
@@ -90,7 +97,8 @@ def cleaned_tokens(c):
                       F.array().cast("array<string>"))
 
 
-def cleaned_corpus_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 1000) -> DataFrame:
+def cleaned_corpus_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 1000,
+                         materialize: bool = False) -> DataFrame:
     """TF-IDF over all text columns of a record joined by spaces, cleaned, without English stop
     words, with the k most frequent terms: ``(key, term, weight)``."""
     spark = df.sparkSession
@@ -99,6 +107,8 @@ def cleaned_corpus_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int
     tf = term_counts(texts, key, cleaned_tokens)
     stops = spark.createDataFrame([(w,) for w in english_stop_words()], "term string")
     tf = tf.join(F.broadcast(stops), "term", "left_anti")
+    if materialize:
+        tf = tf.checkpoint(eager=True)
     vocab = vocabulary(tf, k)
     n_docs = df.agg(F.count(F.lit(1)).alias("_n"))
     return tfidf_weights(tf, vocab, n_docs, key).select(key, "term", "weight")

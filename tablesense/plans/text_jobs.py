@@ -27,7 +27,7 @@ def note_vocabulary(spark, base_dir):
 def tfidf_note_terms(spark, base_dir):
     """Per record and text column, TF-IDF weights of the column's fifty-term vocabulary."""
     cur, cols = _text_input(spark, base_dir)
-    return X.column_tfidf(cur, "record_id", cols, 50)[1]
+    return X.column_tfidf(cur, "record_id", cols, 50, materialize=True)[1]
 
 
 def blank_text_columns(spark, base_dir):
@@ -38,7 +38,7 @@ def blank_text_columns(spark, base_dir):
 def tfidf_cleaned_corpus(spark, base_dir):
     """TF-IDF with a 1,000-term vocabulary over all text columns of each current record."""
     cur, cols = _text_input(spark, base_dir)
-    return X.cleaned_corpus_tfidf(cur, "record_id", cols, 1000)
+    return X.cleaned_corpus_tfidf(cur, "record_id", cols, 1000, materialize=True)
 
 
 def question_intent(spark, base_dir):
