@@ -47,3 +47,21 @@ def test_glucose_forest_and_importance(spark, sf001):
     assert r2["glucose"] > 0
     top = [r["feature"] for r in MJ.forest_feature_importance(spark, sf001).orderBy("rank").collect()]
     assert "glucose" in top[:3]
+
+
+def test_cleaned_corpus_tfidf_properties(spark, sf001):
+    import math
+    import re as _re
+
+    from tablesense.operators.text import english_stop_words
+    from tablesense.plans import text_jobs as T
+
+    rows = T.tfidf_cleaned_corpus(spark, sf001).collect()
+    terms = {r["term"] for r in rows}
+    assert 0 < len(terms) <= 1000
+    assert not terms & set(english_stop_words())
+    assert all(_re.fullmatch(r"[a-z]{2,}", t) for t in terms)
+    norms = {}
+    for r in rows:
+        norms[r["record_id"]] = norms.get(r["record_id"], 0.0) + r["weight"] ** 2
+    assert all(math.isclose(v, 1.0, rel_tol=1e-9) for v in norms.values())
