@@ -205,3 +205,17 @@ def test_snapshot_rerun_replaces_its_partition(spark, sf001):
     assert spark.read.parquet(store).groupBy("snapshot_id").count().collect() and \
         {r["snapshot_id"]: r["count"] for r in spark.read.parquet(store).groupBy("snapshot_id").count().collect()} \
         == {"20250101_000000": first, "20250102_000000": first}
+
+
+def test_flatten_structs_and_arrays_of_structs(spark):
+    from tablesense.operators.export import flatten
+
+    df = spark.createDataFrame(
+        [(1, {"name": "lr", "score": {"r2": 0.7}}, [{"idx": 5, "p": 0.1}, {"idx": 6, "p": 0.9}]),
+         (2, {"name": "rf", "score": {"r2": None}}, [])],
+        "run long, model struct<name string, score struct<r2 double>>, preds array<struct<idx long, p double>>")
+    flat = flatten(df)
+    assert flat.columns == ["run", "model_name", "model_score_r2", "preds"]
+    rows = flatten(df, explode_arrays=True).orderBy("run", "preds_idx").collect()
+    assert [(r["run"], r["model_name"], r["preds_idx"], r["preds_p"]) for r in rows] == [
+        (1, "lr", 5, 0.1), (1, "lr", 6, 0.9), (2, "rf", None, None)]
