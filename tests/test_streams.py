@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import rows_equal
 from tablesense.plans import intake_jobs, stream_jobs
@@ -38,9 +39,10 @@ def test_stream_site_daily_kpis_equals_batch(spark, sf001):
     assert ok, why
 
 
-def test_stream_intake_over_several_batches(spark, sf001):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stream_intake_over_several_batches(spark, sf001, odd_dir, which):
     """Lines of every file spread over three input files, read one file per micro-batch."""
-    base = _small(sf001)
+    base = _small(sf001) if which == "small" else odd_dir
     lines = read_table(spark, base, "intake_lines")
     src = tempfile.mkdtemp(prefix="tablesense-src-")
     for k in range(3):
@@ -55,9 +57,10 @@ def test_stream_intake_over_several_batches(spark, sf001):
     assert ok, why
 
 
-def test_stream_site_kpis_over_several_batches_with_corrections(spark, sf001):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stream_site_kpis_over_several_batches_with_corrections(spark, sf001, odd_dir, which):
     """Screening rows spread over three files in arrival order; later files hold corrections."""
-    base = _small(sf001)
+    base = _small(sf001) if which == "small" else odd_dir
     table = read_table(spark, base, "screenings").orderBy("ingest_ts", "record_id").toArrow()
     src = tempfile.mkdtemp(prefix="tablesense-src-")
     n = table.num_rows
