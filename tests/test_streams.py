@@ -74,3 +74,16 @@ def test_stream_site_kpis_over_several_batches_with_corrections(spark, sf001, od
     cols = batch.columns
     ok, why = rows_equal(streamed.select(*cols).collect(), [tuple(r) for r in batch.collect()], cols)
     assert ok, why
+
+
+def test_stream_jobs_read_tables_stored_as_folders(spark, sf001):
+    """The same tables written as folders of part files stream to the same result."""
+    base = _small(sf001)
+    copy = tempfile.mkdtemp(prefix="tablesense-folders-")
+    for name in ("screenings", "sites", "intake_lines"):
+        read_table(spark, base, name).repartition(3).write.parquet(os.path.join(copy, f"{name}.parquet"))
+    streamed = stream_jobs.stream_intake_upsert(spark, copy, tempfile.mkdtemp(prefix="tablesense-stream-"))
+    batch = intake_jobs.screening_upsert(spark, base)
+    cols = batch.columns
+    ok, why = rows_equal(streamed.select(*cols).collect(), [tuple(r) for r in batch.collect()], cols)
+    assert ok, why
