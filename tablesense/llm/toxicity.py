@@ -87,7 +87,7 @@ class Lexicon:
 def harm(column: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
     """For each text, the summed weight of its lexicon words and its length in characters.
 
-    A match counts if no letter stands before or after it and at least half of what is
+    A match counts if no letter stands before or after it and at least a third of what is
     written there are letters, so ``455`` isn't read as a word.
     """
     data, offsets = text_bytes(column)
@@ -110,7 +110,7 @@ def harm(column: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
         doc = np.searchsorted(ends, start, "right") - 1
         letters = np.concatenate([[0], np.cumsum(letter[1:-1])])
         good = (end <= ends[doc + 1]) & (~letter[start] | (start == ends[doc])) \
-            & (~letter[end + 1] | (end == ends[doc + 1]) | (stem > 0)) & (2 * (letters[end] - letters[start]) >= end - start)
+            & (~letter[end + 1] | (end == ends[doc + 1]) | (stem > 0)) & (3 * (letters[end] - letters[start]) >= end - start)
         start, end, weight, doc = start[good], end[good], weight[good], doc[good]
         void = np.isnan(weight)
         if void.any():
@@ -127,15 +127,15 @@ def features(total: np.ndarray, length: np.ndarray) -> np.ndarray:
     return total / (1 + np.log1p(length / 600.0))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = 12_000, min_docs: int = 4,
+def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = 12_000, min_docs: int = 6,
                   min_odds: float = 8.0) -> Lexicon:
     """Learns the words that mark toxic texts, their weights and the scale of the score.
 
-    From ``most`` labelled rows of the training folds: a word or stem is kept if at least ``min_docs``
+    From ``most`` labelled rows of the training folds, copies counted once: a word or stem is kept if at least ``min_docs``
     toxic texts hold it and its odds there are ``min_odds`` times those of other texts; its
     weight is the logarithm of that ratio. Words that a kept stem covers are left to it. The scale is a logistic fit to the same rows.
     """
-    sample = training_sample(docs, labels, "toxic", most)
+    sample = training_sample(docs, labels, "toxic", most).dropDuplicates(["text", "label"])
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +153,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = 12_000, min_do
     bad, good = size.get(1, 0), size.get(0, 0)
     odds = (F.col("t") + 0.1) / (bad + 0.2) / ((F.col("n") - F.col("t") + 0.1) / (good + 0.2))
     rows = sample.mapInArrow(words, "word string, toxic int").groupBy("word") \
-        .agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).where(F.col("t") >= max(min_docs, bad / 200)) \
+        .agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).where(F.col("t") >= max(min_docs, bad / 150)) \
         .where(odds >= min_odds).select("word", F.log(odds).alias("w")).orderBy(F.desc(F.col("w") * F.sqrt("t")), "word").limit(2000).collect()
     found = {r["word"]: float(r["w"]) for r in rows}
     lexicon = Lexicon({w: v for w, v in found.items()
