@@ -155,6 +155,7 @@ def export_flat_recommendations(spark, base_dir, out_dir: str | None = None):
     flat = X.flat_recommendations(_recs(spark, base_dir))
     out_dir = out_dir or scratch_path(spark, "export-recommendations")
     sinks.write_csv(flat, f"{out_dir}/recommendations_csv")
+    sinks.write_json_lines(flat, f"{out_dir}/recommendations_json")
     return flat
 
 

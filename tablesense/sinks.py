@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -92,3 +93,13 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     version = reader.readLine().strip()
     reader.close()
     return spark.read.parquet(os.path.join(path, version))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stored Parquet table, or None if it doesn't exist or no row was ever written to it."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            return None
+        raise

@@ -78,9 +78,9 @@ def _stage(batch: DataFrame, latest_path: str, sums_path: str, stage: str) -> No
     spark = batch.sparkSession
     b = batch.select(*SCREENING_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64("record_id"), F.lit(BUCKETS))
                                                     .cast("int"))
-    touched = b.select("_bucket").distinct()
+    touched = [r[0] for r in b.select("_bucket").distinct().collect()]          # at most BUCKETS numbers
     cols = [*SCREENING_COLUMNS, "_bucket"]
-    old = spark.read.parquet(latest_path).join(touched, "_bucket", "left_semi").select(*cols) \
+    old = spark.read.parquet(latest_path).where(F.col("_bucket").isin(touched)).select(*cols) \
         if _exists(spark, latest_path) else spark.createDataFrame([], b.schema).select(*cols)
     others = [c for c in SCREENING_COLUMNS if c != "record_id"]
     merged = old.unionByName(b).groupBy("_bucket", "record_id").agg(
@@ -94,9 +94,9 @@ def _stage(batch: DataFrame, latest_path: str, sums_path: str, stage: str) -> No
     delta = _contributions(changed_new, 1).unionByName(_contributions(changed_old, -1)).groupBy("site_id", "day").agg(
         *[F.sum(c).alias(c) for c in ("visits", "glucose_sum", "glucose_n", "hyper_n", "obese_n")]).withColumn(
         "_kb", _key_bucket())
-    keys = delta.select("_kb").distinct()
-    current = spark.read.parquet(sums_path).join(keys, "_kb", "left_semi") if _exists(spark, sums_path) \
-        else spark.createDataFrame([], SUMS_SCHEMA)
+    keys = [r[0] for r in delta.select("_kb").distinct().collect()]             # at most KEY_BUCKETS numbers
+    known = sinks.read_stored(spark, sums_path)
+    current = known.where(F.col("_kb").isin(keys)) if known is not None else spark.createDataFrame([], SUMS_SCHEMA)
     sums = current.unionByName(delta).groupBy("_kb", "site_id", "day").agg(
         *[F.sum(c).alias(c) for c in ("visits", "glucose_sum", "glucose_n", "hyper_n", "obese_n")])
     # Groups whose visits fell to zero keep a row, so every touched key bucket is present in
@@ -105,8 +105,11 @@ def _stage(batch: DataFrame, latest_path: str, sums_path: str, stage: str) -> No
 
 
 def _apply(spark: SparkSession, latest_path: str, sums_path: str, stage: str) -> None:
-    sinks.write_partitions(spark.read.parquet(os.path.join(stage, "latest")), latest_path, ["_bucket"])
-    sinks.write_partitions(spark.read.parquet(os.path.join(stage, "sums")), sums_path, ["_kb"])
+    """Copies a batch's staged partitions; a batch that changes nothing has staged none."""
+    for name, path, key in (("latest", latest_path, "_bucket"), ("sums", sums_path, "_kb")):
+        staged = sinks.read_stored(spark, os.path.join(stage, name))
+        if staged is not None:
+            sinks.write_partitions(staged, path, [key])
 
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:

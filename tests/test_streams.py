@@ -87,3 +87,26 @@ def test_stream_jobs_read_tables_stored_as_folders(spark, sf001):
     cols = batch.columns
     ok, why = rows_equal(streamed.select(*cols).collect(), [tuple(r) for r in batch.collect()], cols)
     assert ok, why
+
+
+def test_streams_survive_batches_that_change_nothing(spark, sf001):
+    """A file sent twice, and a first batch that holds only a bad line (made up for the test)."""
+    base = _small(sf001)
+    table = read_table(spark, base, "screenings").limit(200).toArrow()
+    src, state = (tempfile.mkdtemp(prefix="tablesense-again-") for _ in range(2))
+    sites = read_table(spark, base, "sites")
+    for k in range(2):
+        pq.write_table(table, os.path.join(src, f"scr_part{k}.parquet"), coerce_timestamps="us")
+    twice = stream_site_daily_kpis(spark, src, sites, state, file_pattern="scr_part*.parquet", files_per_batch=1)
+    once = site_day_kpis(current_screenings(spark.read.parquet(os.path.join(src, "scr_part0.parquet"))), sites)
+    assert rows_equal(twice.collect(), [tuple(r) for r in once.select(*twice.columns).collect()], twice.columns)[0]
+
+    lines = read_table(spark, base, "intake_lines").where("line_no = 2 and file_format = 'csv'").limit(3).toArrow()
+    bad = lines.slice(0, 1).to_pylist()
+    bad[0] |= {"line_id": -5, "file_id": -5, "raw_line": b"too,few"}
+    lines_src = tempfile.mkdtemp(prefix="tablesense-bad-")
+    pq.write_table(lines.from_pylist(bad, lines.schema), os.path.join(lines_src, "intake_part0.parquet"), coerce_timestamps="us")
+    pq.write_table(lines, os.path.join(lines_src, "intake_part1.parquet"), coerce_timestamps="us")
+    state = tempfile.mkdtemp(prefix="tablesense-stream-")
+    out = stream_intake_upsert(spark, lines_src, read_table(spark, base, "screenings"), state, file_pattern="intake_part*.parquet")
+    assert out.count() >= current_screenings(read_table(spark, base, "screenings")).count()
