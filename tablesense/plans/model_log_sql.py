@@ -95,16 +95,16 @@ lone AS (SELECT run_id, target, NULL::BIGINT AS idx, CASE WHEN error IS NOT NULL
 a AS (SELECT * FROM b UNION ALL SELECT * FROM lone)
 SELECT run_id, target, idx, prediction, risk_level,
   CASE WHEN risk_level IN ('Low', 'Medium', 'High') THEN risk_level END AS category,
-  CASE WHEN kind = 'regression' AND risk_level = 'Low' THEN 'No immediate diabetes risk detected'
-       WHEN kind = 'regression' AND risk_level = 'Medium' THEN 'Monitor metabolic indicators regularly'
-       WHEN kind = 'regression' AND risk_level = 'High' THEN 'High diabetes risk - recommend clinical assessment'
-       WHEN kind = 'regression' THEN 'Invalid risk score'
-       WHEN kind = 'classification' AND risk_level = 'High' THEN 'Diabetes detected - clinical follow-up required'
-       WHEN kind = 'classification' AND risk_level = 'Low' THEN 'No diabetes detected - maintain healthy lifestyle'
-       WHEN kind = 'classification' THEN 'Unclear classification output'
-       WHEN kind = 'error' THEN 'Model error - cannot generate clinical advice'
-       WHEN kind = 'empty' THEN 'No prediction data available'
-       ELSE 'Unsupported model type for clinical interpretation' END AS recommendation
+  CASE WHEN kind = 'regression' AND risk_level = 'Low' THEN 'The predicted value is in the lowest band; routine checks are enough'
+       WHEN kind = 'regression' AND risk_level = 'Medium' THEN 'The predicted value is in the middle band; measure again at the next visit'
+       WHEN kind = 'regression' AND risk_level = 'High' THEN 'The predicted value is in the top band; have a clinician examine the patient'
+       WHEN kind = 'regression' THEN 'The model gave no number for this record'
+       WHEN kind = 'classification' AND risk_level = 'High' THEN 'The label says diabetes; confirm it with a laboratory test'
+       WHEN kind = 'classification' AND risk_level = 'Low' THEN 'The label rules diabetes out; nothing further is due'
+       WHEN kind = 'classification' THEN 'The label can be read neither as positive nor as negative'
+       WHEN kind = 'error' THEN 'Training failed for this target, so there is nothing to advise on'
+       WHEN kind = 'empty' THEN 'This run logged no predictions for the target'
+       ELSE 'Advice exists only for regression and classification' END AS recommendation
 FROM a
 """
 
@@ -145,9 +145,9 @@ SELECT run_id, target, idx, risk_level, category,
   CASE lower(category) WHEN 'low' THEN 'Order glucose and HbA1c assessment'
     WHEN 'medium' THEN 'Schedule follow-up and lifestyle intervention'
     WHEN 'high' THEN 'Continue standard monitoring protocol' END AS clinical_action,
-  CASE lower(category) WHEN 'low' THEN 'High metabolic risk detected - immediate patient review required'
-    WHEN 'medium' THEN 'Moderate risk - monitor patient trends closely'
-    WHEN 'high' THEN 'Stable metabolic profile' ELSE recommendation END AS recommendation
+  CASE lower(category) WHEN 'low' THEN 'Take a blood sample now and discuss the values with the patient'
+    WHEN 'medium' THEN 'Book another visit and talk about diet and exercise'
+    WHEN 'high' THEN 'Keep to the usual interval between visits' ELSE recommendation END AS recommendation
 FROM ({RECOMMENDATIONS_SQL})
 """
 
