@@ -27,6 +27,7 @@ from tablesense.functions.exprs import (
     text_to_number,
 )
 from tablesense.operators.profile import column_stats
+from tablesense.session import stored
 
 DATE_NAME_KEYS = ("date", "time")
 
@@ -197,10 +198,10 @@ def autofix(df: DataFrame, null_threshold: float = 0.2) -> AutofixResult:
         else:
             cols.append(col)
     filled = clean.select(*cols)
-    deduped = filled.dropDuplicates()
+    deduped = stored(filled.dropDuplicates(), "deduplicated")   # statistics, callers and writers read it
     st2 = column_stats(deduped, distinct="exact").select("column_name", "ordinal", "rows", "distinct_count").collect()
     st2 = sorted(st2, key=lambda r: r["ordinal"])
-    before = filled.count()
+    before = st[0]["rows"] if st else filled.count()
     after = st2[0]["rows"] if st2 else deduped.count()
     log.append((2, "*", "drop_duplicates", float(before - after)))
     constant = [r["column_name"] for r in st2 if r["distinct_count"] <= 1]

@@ -206,6 +206,15 @@ def kpis_by_site(current: DataFrame, sites: DataFrame) -> DataFrame:
         "severe_hyperglycemia_rate", "avg_bmi", "obesity_rate", "avg_age", "risk_score", "risk_level")
 
 
+def kpis_by_triage(current: DataFrame) -> DataFrame:
+    """Global KPIs and population risk per triage class. Case and blanks around it don't matter;
+    visits without a class form one of their own."""
+    name = F.lower(F.btrim(F.col("triage").cast("string"), F.lit(" \t\r\n")))
+    k = population_risk_score(current.withColumn("triage", name), ["triage"])
+    return k.select("triage", "visits", "avg_glucose", "hyperglycemia_rate", "severe_hyperglycemia_rate", "avg_bmi",
+                    "obesity_rate", "severe_obesity_rate", "avg_age", "risk_score", "risk_level")
+
+
 def kpis_by_region_month(current: DataFrame, sites: DataFrame, date_column: str = "visit_date") -> DataFrame:
     """Population risk KPIs per (region, visit month) over visits with a known site and date."""
     s = sites.select("site_id", "region")

@@ -168,6 +168,17 @@ def issue_list(df: DataFrame, by: Sequence[str] = (), order: Sequence[str] = ("r
         *by, "issue_no", "column_name", "issue_type", F.col("affected").cast("long"), "severity")
 
 
+def resolved_issues(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Two issue lists side by side: what cleaning resolved, what remains and what is new."""
+    found = lambda issues: issues.where(~F.col("issue_type").isin("No issues detected", "Empty Dataset"))
+    before = found(raw).select("column_name", "issue_type", F.col("affected").alias("affected_raw"),
+                               F.col("severity").alias("severity_raw"))
+    return found(clean).join(before, ["column_name", "issue_type"], "full").select(
+        "column_name", "issue_type", "issue_no", "affected", "severity", "affected_raw", "severity_raw",
+        F.when(F.col("issue_no").isNull(), "resolved").when(F.col("severity_raw").isNull(), "new")
+        .otherwise("remaining").alias("outcome"))
+
+
 CLINICAL_KEYS = ("glucose", "bmi", "insulin", "bloodpressure", "age")
 
 

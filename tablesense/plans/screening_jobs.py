@@ -176,6 +176,12 @@ def issues_by_chunk(spark, base_dir, chunk_rows: int = 100_000):
     return Q.issue_list(chunked, by=["chunk_id"])
 
 
+def issues_clean(spark, base_dir):
+    """Issues of the screening table after cleaning beside those before, with what became of each."""
+    filled = C.fill_unknown(C.autofix(coerced(spark, base_dir)).cleaned)
+    return Q.resolved_issues(Q.issue_list(screenings(spark, base_dir)), Q.issue_list(filled))
+
+
 def quality_score(spark, base_dir):
     """Clinical data-quality score with risk level and four risk flags."""
     return Q.quality_score(screenings(spark, base_dir))
@@ -303,6 +309,26 @@ def kpis_by_site(spark, base_dir):
     return K.kpis_by_site(coerced_current(spark, base_dir), read_table(spark, base_dir, "sites"))
 
 
+def kpis_by_triage(spark, base_dir):
+    """Clinical KPIs and population risk per triage class, whatever its spelling."""
+    return K.kpis_by_triage(coerced_current(spark, base_dir))
+
+
+def patient_trends(spark, base_dir):
+    """How glucose and BMI of every returning patient changed between visits."""
+    from tablesense.operators.patients import patient_trends as trends
+
+    return trends(C.coerce_types(_stored_current(spark, base_dir))[0])
+
+
+def _stored_current(spark, base_dir):
+    """The columns that visits are followed by, of the current table, stored once."""
+    from tablesense.session import stored
+
+    rows = screenings(spark, base_dir).select("record_id", "patient_id", "visit_date", "ingest_ts", "glucose", "bmi")
+    return stored(_current(rows), "visits")
+
+
 def kpis_by_region_month(spark, base_dir):
     """Population risk KPIs per region and visit month."""
     return K.kpis_by_region_month(coerced_current(spark, base_dir), read_table(spark, base_dir, "sites"))
