@@ -183,9 +183,10 @@ CLINICAL_KEYS = ("glucose", "bmi", "insulin", "bloodpressure", "age")
 
 
 def _health_inputs(df: DataFrame, by: Sequence[str], stats: DataFrame | None = None,
-                   counts: DataFrame | None = None) -> DataFrame:
+                   counts: DataFrame | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Per group: rows, null cells, cells, distinct rows and constant columns.
 
+    ``columns`` are the table's own columns, all by default.
     Grouping columns that belong to the table still count as table columns, so they
     are carried as copies under private names while grouping. For the whole table,
     ``stats`` (``column_stats``) and ``counts`` (``row_counts``) may be passed in when they
@@ -199,7 +200,7 @@ def _health_inputs(df: DataFrame, by: Sequence[str], stats: DataFrame | None = N
         rc = (counts if counts is not None else row_counts(df)).select("distinct_rows")
         return per.crossJoin(rc)
     keys = [f"_g{i}" for i in range(len(by))]
-    grouped = df.select(*[F.col(q(b)).alias(k) for b, k in zip(by, keys)], *[q(c) for c in df.columns])
+    grouped = df.select(*[F.col(q(b)).alias(k) for b, k in zip(by, keys)], *[q(c) for c in columns or df.columns])
     st = column_stats(grouped, keys)
     per = st.groupBy(*keys).agg(
         F.first("rows").alias("rows"), F.sum("null_count").alias("null_cells"),
@@ -211,10 +212,13 @@ def _health_inputs(df: DataFrame, by: Sequence[str], stats: DataFrame | None = N
                          *[c for c in joined.columns if c not in keys])
 
 
-def quality_score(df: DataFrame, stats: DataFrame | None = None, counts: DataFrame | None = None) -> DataFrame:
-    """Clinical data-quality score 0-100 with risk level and four risk flags."""
-    clinical = [c for c in df.columns if any(k in c.lower() for k in CLINICAL_KEYS)]
-    h = _health_inputs(df, [], stats, counts)
+def quality_score(df: DataFrame, stats: DataFrame | None = None, counts: DataFrame | None = None,
+                  by: Sequence[str] = (), columns: Sequence[str] | None = None) -> DataFrame:
+    """Clinical data-quality score 0-100 with risk level and four risk flags, per group of ``by``.
+
+    ``columns`` are the table's own columns, all by default."""
+    clinical = [c for c in columns or df.columns if any(k in c.lower() for k in CLINICAL_KEYS)]
+    h = _health_inputs(df, by, stats, counts, columns)
     mr = F.col("null_cells") / F.greatest(F.col("rows") * F.col("ncols"), F.lit(1)).cast("double")
     dr = (F.col("rows") - F.coalesce(F.col("distinct_rows"), F.lit(0))) / F.greatest(F.col("rows"), F.lit(1)).cast(
         "double")
@@ -226,7 +230,7 @@ def quality_score(df: DataFrame, stats: DataFrame | None = None, counts: DataFra
     score = F.least(F.lit(100), F.greatest(F.lit(0), raw))
     out = h.select(score.alias("score"), "*")
     return out.select(
-        F.col("score").cast("int"),
+        *by, F.col("score").cast("int"),
         F.when(F.col("score") >= 85, "Low").when(F.col("score") >= 60, "Medium").otherwise("High").alias("risk_level"),
         F.round("mr", 4).alias("missing_ratio"), F.round("dr", 4).alias("duplicate_ratio"),
         F.col("constant_columns").cast("int").alias("constant_features"), F.col("rows").cast("long").alias("total_rows"),

@@ -99,13 +99,15 @@ def fit_linear_regression(spark, base_dir, model_dir: str | None = None):
     model_dir = model_dir or scratch_path(spark, "glucose-linear-model")
     if res.model is not None:
         res.model.write().overwrite().save(model_dir)
-    terms = MD.linear_terms(res, LINEAR_FEATURES)
+    terms = MD.linear_terms(res, LINEAR_FEATURES) if res.model is not None else []
     return spark.createDataFrame([(t, c, res.score, res.train_rows, res.test_rows) for t, c in terms],
                                  "term string, coefficient double, r2 double, train_rows bigint, test_rows bigint")
 
 
 def _linear_contributions(spark, base_dir) -> DataFrame:
     data, res = _linear(spark, base_dir)
+    if res.model is None:
+        return spark.createDataFrame([], "record_id bigint, feature string, value double, contribution double")
     terms = dict(MD.linear_terms(res, LINEAR_FEATURES))
     means = MD.training_means(res, LINEAR_FEATURES)
     return MD.contributions(data, terms, means)
@@ -133,7 +135,7 @@ def forest_feature_importance(spark, base_dir, top: int = 10):
     """Input columns ranked by the diabetes-label forest's own importance."""
     num, cat = MD.classification_features("diabetes_status")
     res = MD.fit(model_table(spark, base_dir), "diabetes_status", "classification", "RandomForestClassifier", num, cat)
-    imp = sorted(MD.forest_importance(res, num, cat), key=lambda x: (-x[1], x[0]))[:top]
+    imp = sorted(MD.forest_importance(res, num, cat) if res.model is not None else [], key=lambda x: (-x[1], x[0]))[:top]
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(imp)],
                                  "rank int, feature string, importance double")
 
@@ -176,3 +178,13 @@ def model_features(spark, base_dir):
             F.lit(1.0).alias("value"))
         parts = parts.unionByName(one)
     return parts
+
+
+def predict_open_cases(spark, base_dir, out_dir: str | None = None):
+    """Predicted outcome and risk band of every current screening without a conclusive label,
+    written as a table under ``out_dir`` (else a new folder in the checkpoint directory)."""
+    from tablesense.operators.open_cases import predict_open_cases as predict
+
+    out_dir = out_dir or scratch_path(spark, "open-cases")
+    sinks.write_parquet(predict(model_table(spark, base_dir)), out_dir)
+    return spark.read.parquet(out_dir)

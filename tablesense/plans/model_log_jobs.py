@@ -21,7 +21,7 @@ from tablesense.operators import kpi as K
 from tablesense.operators import memory as M
 from tablesense.operators import postprocess as PP
 from tablesense.operators import recommend as R
-from tablesense.session import scratch_path
+from tablesense.session import scratch_path, stored
 from tablesense.sources.tables import current_screenings, read_table
 
 
@@ -118,17 +118,24 @@ def confidence_history_compaction(spark, base_dir, out_dir: str | None = None):
 
 
 def memory_update_drift(spark, base_dir, out_dir: str | None = None, run_time: dt.datetime | None = None):
-    """Drift of the current screenings against the memory. The snapshot of the input and the new
-    statistics are appended under ``out_dir`` (else a new folder in the checkpoint directory)
-    in partitions keyed by the run time, so a rerun of the same run replaces them."""
+    """Drift of the current screenings against the memory: the stored one and what earlier runs
+    added under ``out_dir`` (else a new folder in the checkpoint directory). The snapshot of the
+    input and the new statistics are added there under the run time, so a rerun of the same run
+    replaces them, and the next run is compared with this one."""
     cur = C.coerce_types(current_screenings(read_table(spark, base_dir, "screenings")))[0]
-    memory = read_table(spark, base_dir, "drift_memory")
-    drift = M.memory_update_drift(cur, memory)
     out_dir = out_dir or scratch_path(spark, "memory")
-    stamp = (run_time or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
+    run_time = (run_time or dt.datetime.now(dt.timezone.utc)).replace(microsecond=0, tzinfo=None)
+    stamp = run_time.strftime("%Y%m%d_%H%M%S")
+    saved = ["snapshot_id", "column_name", "run_ts", "mean", "std"]
+    memory = read_table(spark, base_dir, "drift_memory").withColumn("snapshot_id", F.col("snapshot_id").cast("string")).select(saved)
+    earlier = sinks.read_merged(spark, f"{out_dir}/statistics")
+    if earlier is not None:
+        memory = memory.unionByName(earlier.where(F.col("snapshot_id") != stamp).select(saved))
+    drift = stored(M.memory_update_drift(cur, memory), "drift")
     sinks.write_partitions(X.dataset_snapshot(cur, stamp), f"{out_dir}/snapshots", ["snapshot_id"])
-    stats = drift.select(F.lit(stamp).alias("run_stamp"), "column_name", "mean", "std", "row_count")
-    sinks.write_partitions(stats, f"{out_dir}/stats_history", ["run_stamp"])
+    stats = drift.select(F.lit(stamp).alias("snapshot_id"), "column_name", F.lit(run_time).cast("timestamp_ntz").alias("run_ts"),
+                         "mean", "std", "row_count")
+    sinks.merge_table(stats, f"{out_dir}/statistics", ["snapshot_id", "column_name"])
     return drift.drop("row_count")
 
 

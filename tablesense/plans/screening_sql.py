@@ -474,3 +474,31 @@ c AS (SELECT * FROM d WHERE (kind = 'numerical' AND nd > 5) OR (kind = 'categori
 SELECT kind, rank::INTEGER AS rank, column_name FROM (
   SELECT *, row_number() OVER (PARTITION BY kind ORDER BY ord) AS rank FROM c) WHERE rank <= 3
 """
+
+KPIS_BY_TRIAGE_SQL = f"""
+WITH c AS ({CURRENT_SCREENINGS_SQL}),
+k AS (SELECT lower(trim(triage, ' \t\r\n')) AS triage, count(*)::BIGINT AS visits, avg({_G}) AS avg_glucose,
+  avg(CASE WHEN {_G} > 140 THEN 1.0 ELSE 0.0 END)::DOUBLE AS hyperglycemia_rate,
+  avg(CASE WHEN {_G} > 180 THEN 1.0 ELSE 0.0 END)::DOUBLE AS severe_hyperglycemia_rate, avg({_B}) AS avg_bmi,
+  avg(CASE WHEN {_B} > 30 THEN 1.0 ELSE 0.0 END)::DOUBLE AS obesity_rate,
+  avg(CASE WHEN {_B} > 35 THEN 1.0 ELSE 0.0 END)::DOUBLE AS severe_obesity_rate, avg({_AGE}) AS avg_age
+  FROM c GROUP BY 1),
+r AS (SELECT *, least(100.0, round(40 * hyperglycemia_rate + 60 * severe_hyperglycemia_rate + 30 * obesity_rate, 2))
+  AS risk_score FROM k)
+SELECT *, CASE WHEN risk_score < 30 THEN 'Low Risk' WHEN risk_score < 60 THEN 'Moderate Risk' ELSE 'High Risk' END
+  AS risk_level FROM r
+"""
+
+PATIENT_TRENDS_SQL = f"""
+WITH c AS (SELECT patient_id, record_id, {_DATE} AS day, {_B} AS b,
+    CASE WHEN isnan(glucose) OR glucose IN (0, 999) THEN NULL ELSE glucose END AS g FROM ({CURRENT_SCREENINGS_SQL})),
+p AS (SELECT patient_id, count(*)::BIGINT AS visits, min(day)::DATE AS first_visit, max(day)::DATE AS last_visit,
+    list(g ORDER BY day, record_id) FILTER (g IS NOT NULL) AS gs, list(b ORDER BY day, record_id) FILTER (b IS NOT NULL) AS bs
+  FROM c WHERE day IS NOT NULL AND patient_id <> 2999999999999 GROUP BY patient_id HAVING count(*) >= 2)
+SELECT patient_id, visits, first_visit, last_visit, gs[1] AS first_glucose, gs[-1] AS last_glucose,
+  CASE WHEN len(gs) >= 2 THEN gs[-1] - gs[1] END AS glucose_change,
+  CASE WHEN len(bs) >= 2 THEN bs[-1] - bs[1] END AS bmi_change,
+  CASE WHEN len(gs) >= 2 THEN CASE WHEN gs[1] <= 140 AND gs[-1] > 140 THEN 'worsened'
+    WHEN gs[1] > 140 AND gs[-1] <= 140 THEN 'improved' ELSE 'unchanged' END END AS trend
+FROM p
+"""

@@ -95,6 +95,24 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(os.path.join(path, version))
 
 
+def read_merged(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table that ``merge_table`` keeps under ``path``, or None before its first rows."""
+    fs, pointer = _hadoop_fs(spark, os.path.join(path, "_CURRENT"))
+    return read_current(spark, path) if fs.exists(pointer) else None
+
+
+def merge_table(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
+    """Adds rows to the table that ``replace_table`` stores under ``path`` and returns the whole.
+
+    Stored rows with the same ``keys`` are replaced, so adding the same rows again changes nothing.
+    """
+    before = read_merged(df.sparkSession, path)
+    if before is not None:
+        df = before.join(df.select(*keys), keys, "left_anti").unionByName(df)
+    replace_table(df, path)
+    return read_current(df.sparkSession, path)
+
+
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """A stored Parquet table, or None if it doesn't exist or no row was ever written to it."""
     try:

@@ -49,6 +49,8 @@ CASES2 = [
     (L.export_flat_recommendations, LS.EXPORT_FLAT_RECOMMENDATIONS_SQL),
     (S.ml_readiness, SS.ML_READINESS_SQL),
     (S.select_targets, SS.SELECT_TARGETS_SQL),
+    (S.kpis_by_triage, SS.KPIS_BY_TRIAGE_SQL),
+    (S.patient_trends, SS.PATIENT_TRENDS_SQL),
 ]
 
 
