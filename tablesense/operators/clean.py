@@ -9,6 +9,7 @@ fill) are split in two: one aggregate pass that returns a small plan to the driv
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -96,35 +97,20 @@ def coerce_types(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return apply_coercion(df, plan), coercion_report(df, plan)
 
 
-def fill_unknown(df: DataFrame) -> DataFrame:
+def fill_unknown(df: DataFrame, keys: Sequence[str] = ("record_id", "site_id")) -> DataFrame:
     """Fill every null (NaN included): numeric columns with their mean, text with 'Unknown'.
 
-    Integer columns that hold nulls become double, as their mean generally is not whole.
-    Timestamps are left as they are. One aggregate pass computes all means.
+    Numeric columns become double whether or not this input has nulls, as a mean generally is
+    not whole. ``keys`` and timestamps are left as they are. One aggregate computes all means.
     """
     clean = clean_nan(df)
-    nums = [f.name for f in clean.schema.fields if is_numeric_type(f.dataType)]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(nums):
-        aggs += [F.avg(F.col(q(c)).cast("double")).alias(f"_m{i}"), F.count(F.col(q(c))).alias(f"_c{i}")]
-    row = clean.agg(*aggs).collect()[0]
-    means = {c: (row[f"_m{i}"], row[f"_c{i}"]) for i, c in enumerate(nums)}
-    out = []
+    nums = [f.name for f in clean.schema.fields if is_numeric_type(f.dataType) and f.name not in keys]
+    means = clean.agg(F.count(F.lit(1)), *[F.avg(F.col(q(c)).cast("double")) for c in nums]).first()[1:]
+    filled = {c: F.coalesce(F.col(q(c)).cast("double"), F.lit(m).cast("double")) for c, m in zip(nums, means)}
     for f in clean.schema.fields:
-        col = F.col(q(f.name))
-        if f.name in means:
-            mean, nn = means[f.name]
-            if nn < row["_rows"]:
-                filled = F.coalesce(col.cast("double"), F.lit(mean).cast("double")) if mean is not None else \
-                    col.cast("double")
-                out.append(filled.alias(f.name))
-            else:
-                out.append(col)
-        elif is_string_type(f.dataType):
-            out.append(F.coalesce(col, F.lit("Unknown")).alias(f.name))
-        else:
-            out.append(col)
-    return clean.select(*out)
+        if is_string_type(f.dataType):
+            filled[f.name] = F.coalesce(F.col(q(f.name)), F.lit("Unknown"))
+    return clean.select(*[filled.get(c, F.col(q(c))).alias(c) for c in clean.columns])
 
 
 def fill_constant(df: DataFrame, numeric: float = 0.0, text: str = "") -> DataFrame:

@@ -1,5 +1,6 @@
 """Open outcomes, and what cleaning did to the issue list."""
 
+from tablesense.operators.clean import fill_unknown
 from tablesense.operators.open_cases import predict_open_cases
 from tablesense.plans import model_jobs, screening_jobs
 
@@ -32,3 +33,11 @@ def test_cleaning_leaves_no_duplicates_or_constant_columns(spark, odd_dir):
     assert {r.column_name for r in left if r.issue_type == "Missing Values"} <= {"visit_date", "ingest_ts"}
     raw = screening_jobs.issue_list(spark, odd_dir).collect()
     assert {(r.column_name, r.issue_type) for r in raw} == {(r.column_name, r.issue_type) for r in rows if r.outcome != "new"}
+
+
+def test_filled_types_do_not_depend_on_the_rows(spark):
+    rows = [(1, 2, "a"), (2, None, None)]
+    for part in (rows, rows[:1], []):
+        filled = fill_unknown(spark.createDataFrame(part, "record_id long, pregnancies int, triage string"))
+        assert filled.dtypes == [("record_id", "bigint"), ("pregnancies", "double"), ("triage", "string")]
+        assert filled.where("pregnancies is null or triage is null").count() == 0
