@@ -169,11 +169,12 @@ def issue_list(spark, base_dir):
 def issues_by_chunk(spark, base_dir, chunk_rows: int = 100_000):
     """The issue list per consecutive chunk of ``chunk_rows`` rows in record order."""
     from tablesense.functions.ordering import row_positions
+    from tablesense.session import stored
 
     df = screenings(spark, base_dir)
     pos = row_positions(df, [], ["record_id", "ingest_ts"], name="_pos")
     chunked = pos.withColumn("chunk_id", F.floor(F.col("_pos") / F.lit(chunk_rows)).cast("int")).drop("_pos")
-    return Q.issue_list(chunked, by=["chunk_id"])
+    return Q.issue_list(stored(chunked, "chunks"), by=["chunk_id"])   # every check reads it
 
 
 def issues_clean(spark, base_dir):
