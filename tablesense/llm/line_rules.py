@@ -40,14 +40,15 @@ def text_statistics(docs: DataFrame, host_col: str = "source") -> DataFrame:
         F.when(bare == "", no_words).otherwise(F.split(bare, r"[\x20\x09-\x0D]+")).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("rows"))
     hashed = words.select(
-        "doc_id", "host", F.xxhash64("doc_id", "text").alias("row_id"), F.size("words").cast("long").alias("n_words"),
+        "doc_id", "host", F.xxhash64("doc_id", "text").alias("row_id"), F.xxhash64("text").alias("text_id"),
+        F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("rows") - F.size(F.array_distinct("rows"))).cast("long").alias("n_dup_lines"),
         F.expr(_WINDOWS).alias("hashes"),
         F.expr("cast(ceil(log2(size(words) + 2)) as int)").alias("bits"),
         F.expr(f"""array_distinct(transform(rows, line -> {_PACKED}))""").alias("lines"))
-    kept = ["doc_id", "host", "row_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "lines"]
+    kept = ["doc_id", "host", "row_id", "text_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "lines"]
     return (hashed.select(*kept, "bits", F.expr(_SORTED).alias("windows"))
             .select(*kept, F.expr(_REPEATED).alias("places"))
             .select(*kept, F.expr(_COVERED).alias("n_repeat_words")))
@@ -57,13 +58,11 @@ def common_lines(lines: DataFrame, min_docs: int, min_share: float) -> DataFrame
     """Lines of a host that more of its documents hold than the limit: ``host, hash``.
 
     The limit is ``min_docs`` or ``min_share`` of the host's documents, whichever is greater.
-    A document is told from others by the smallest hash among its other lines. So copies count
-    once and near copies nearly so, and a text isn't taken for boilerplate because it was
-    copied often.
+    Documents with equal texts count once, both for a line and for the host, so a text isn't
+    taken for boilerplate because it was copied often. All different texts count.
     """
-    seen = lines.where("other is not null").select("host", "hash", "other").distinct() \
-        .groupBy("host", "hash").agg(F.count("*").alias("docs"))
-    sizes = lines.groupBy("host").agg(F.approx_count_distinct("row_id").alias("size"))
+    seen = lines.select("host", "hash", "text_id").distinct().groupBy("host", "hash").agg(F.count("*").alias("docs"))
+    sizes = lines.groupBy("host").agg(F.approx_count_distinct("text_id").alias("size"))
     return seen.where(F.col("docs") > min_docs).join(sizes, "host").where(F.col("docs") > F.col("size") * min_share) \
         .select("host", "hash")
 
@@ -83,15 +82,13 @@ def line_quality(docs: DataFrame, host_col: str = "source", min_docs: int = 50,
     another. Rows that repeat an id and text share one verdict. Other columns are ignored.
     """
     texts = stored(text_statistics(docs, host_col), "texts")
-    least = F.expr("slice(sort_array(transform(lines, l -> shiftright(l, 20))), 1, 2)")
-    lines = texts.select("row_id", F.coalesce("host", F.lit("")).alias("host"), least.alias("least"), F.explode("lines").alias("l")) \
-        .select("row_id", "host", F.shiftright("l", 20).alias("hash"), (F.col("l") % (1 << 20)).alias("words"), "least") \
-        .withColumn("words", F.expr(f"words + if(words < 0, {1 << 20}, 0)")) \
-        .withColumn("other", F.when(F.col("hash") == F.col("least")[0], F.get("least", F.lit(1))).otherwise(F.col("least")[0]))
+    lines = texts.select("row_id", "text_id", F.coalesce("host", F.lit("")).alias("host"), F.explode("lines").alias("l")) \
+        .select("row_id", "text_id", "host", F.shiftright("l", 20).alias("hash"), (F.col("l") % (1 << 20)).alias("words")) \
+        .withColumn("words", F.expr(f"words + if(words < 0, {1 << 20}, 0)"))
     removed = lines.join(common_lines(lines, min_docs, min_share), ["host", "hash"]).distinct() \
         .groupBy("row_id").agg(F.sum("words").alias("n_common_words"), F.collect_set("hash").alias("common"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * most_repeated)
-    return (texts.drop("lines", "host").join(removed, "row_id", "left").drop("row_id")
+    return (texts.drop("lines", "host", "text_id").join(removed, "row_id", "left").drop("row_id")
             .withColumn("n_common_words", F.coalesce("n_common_words", F.lit(0)))
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("n_common_words") <= F.col("n_words") * most_common))

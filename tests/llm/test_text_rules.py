@@ -93,6 +93,16 @@ def test_lines_common_on_a_host_deplete_a_text(spark):
     assert notice not in clean[0] and notice in clean[101]
 
 
+def test_every_different_text_counts_for_a_common_line(spark):
+    spell = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    head, foot = (" ".join(f"{part}{spell(k)}" for k in range(40)) for part in ("head", "foot"))
+    rows = [(i, "\n".join([head, " ".join(f"w{spell(i)}x{spell(k)}" for k in range(30)), foot]), "a") for i in range(30)] + \
+           [(100 + i, " ".join(f"only{spell(k)}" for k in range(60)), "b") for i in range(30)] + \
+           [(200 + i, " ".join(f"line{spell(k)}" for k in range(60)) + " " * i, "c") for i in range(30)]
+    judged = line_rules.line_quality(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_docs=20).collect()
+    assert {r.doc_id: r.n_common_words for r in judged} == {i: 80 for i in range(30)} | {100 + i: 0 for i in range(30)} | {200 + i: 60 for i in range(30)}
+
+
 def test_pieces_equal_the_library(spark, docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
