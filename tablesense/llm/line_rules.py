@@ -31,7 +31,7 @@ _PACKED = rf"shiftleft({_HASH}, 20) | least(regexp_count(line, '[^\\x20\\x09-\\x
 
 
 def text_statistics(docs: DataFrame, host_col: str = "source") -> DataFrame:
-    """Counts within each text, and its distinct lines as ``lines`` (see ``_PACKED``)."""
+    """Counts within each text, and its lines as ``lines`` (see ``_PACKED``)."""
     text = F.coalesce(F.col("text"), F.lit(""))
     bare = F.btrim(text, F.lit(BLANKS))
     no_words = F.array().cast("array<string>")
@@ -47,7 +47,7 @@ def text_statistics(docs: DataFrame, host_col: str = "source") -> DataFrame:
         (F.size("rows") - F.size(F.array_distinct("rows"))).cast("long").alias("n_dup_lines"),
         F.expr(_WINDOWS).alias("hashes"),
         F.expr("cast(ceil(log2(size(words) + 2)) as int)").alias("bits"),
-        F.expr(f"""array_distinct(transform(rows, line -> {_PACKED}))""").alias("lines"))
+        F.expr(f"transform(rows, line -> {_PACKED})").alias("lines"))
     kept = ["doc_id", "host", "row_id", "text_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "lines"]
     return (hashed.select(*kept, "bits", F.expr(_SORTED).alias("windows"))
             .select(*kept, F.expr(_REPEATED).alias("places"))
@@ -74,7 +74,7 @@ def line_quality(docs: DataFrame, host_col: str = "source", min_docs: int = 50,
     A text fails by itself with fewer than ``min_words`` words or more than ``most_repeated``
     of them in repeated windows of three. Otherwise the lines above the host's limit (see
     ``common_lines``) are taken out, and the text is rejected if they held more than
-    ``most_common`` of its words. Returns one row for each input row: ``doc_id, n_words,
+    ``most_common`` of its words, each line as often as it occurs. Returns one row for each input row: ``doc_id, n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept, n_common_words,
     common`` (hashes of the lines taken out).
 
@@ -82,10 +82,11 @@ def line_quality(docs: DataFrame, host_col: str = "source", min_docs: int = 50,
     another. Rows that repeat an id and text share one verdict. Other columns are ignored.
     """
     texts = stored(text_statistics(docs, host_col), "texts")
-    lines = texts.select("row_id", "text_id", F.coalesce("host", F.lit("")).alias("host"), F.explode("lines").alias("l")) \
-        .select("row_id", "text_id", "host", F.shiftright("l", 20).alias("hash"), (F.col("l") % (1 << 20)).alias("words")) \
+    lines = texts.select("row_id", "text_id", F.coalesce("host", F.lit("")).alias("host"), F.posexplode("lines").alias("place", "l")) \
+        .select("row_id", "text_id", "host", "place", F.shiftright("l", 20).alias("hash"), (F.col("l") % (1 << 20)).alias("words")) \
         .withColumn("words", F.expr(f"words + if(words < 0, {1 << 20}, 0)"))
-    removed = lines.join(common_lines(lines, min_docs, min_share), ["host", "hash"]).distinct() \
+    removed = lines.join(common_lines(lines, min_docs, min_share), ["host", "hash"]) \
+        .select("row_id", "place", "hash", "words").distinct() \
         .groupBy("row_id").agg(F.sum("words").alias("n_common_words"), F.collect_set("hash").alias("common"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.col("n_words") * most_repeated)
     return (texts.drop("lines", "host", "text_id").join(removed, "row_id", "left").drop("row_id")

@@ -103,6 +103,15 @@ def test_every_different_text_counts_for_a_common_line(spark):
     assert {r.doc_id: r.n_common_words for r in judged} == {i: 80 for i in range(30)} | {100 + i: 0 for i in range(30)} | {200 + i: 60 for i in range(30)}
 
 
+def test_common_lines_count_as_often_as_they_occur(spark):
+    spell = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    words = lambda name, n: " ".join(f"{name}{spell(k)}" for k in range(n))
+    twice, once = words("twice", 15), words("once", 25)
+    rows = [(i, "\n".join([twice, words(f"own{spell(i)}x", 45), once, twice]), "a") for i in range(30)]
+    judged = line_rules.line_quality(spark.createDataFrame(rows + rows[:1], "doc_id long, text string, source string"), min_docs=20).collect()
+    assert {(r.n_words, r.n_common_words, r.base_failed, r.kept) for r in judged} == {(100, 55, False, False)}
+
+
 def test_pieces_equal_the_library(spark, docs):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
