@@ -19,9 +19,12 @@ BLOCK = 512
 SMALL = 48
 #: Parts of the space that have words of their own.
 PARTS = 4
-#: Codes, and the caps of each that a vector lies in. Of pairs at cosine 0.9 in 64 dimensions,
-#: more than 99 in 100 share a cap; more similar ones nearly always do.
-CODES, LISTED = 4, 8
+#: Caps of each code that a vector lies in.
+LISTED = 8
+#: The expected share of pairs at the least cosine that share no cap, at any number of vectors.
+MISSED = 0.001
+#: With more codes than this, wider caps cost less; short vectors need them.
+MOST_CODES = 40
 
 
 def words_for(vectors: int) -> int:
@@ -38,8 +41,8 @@ def code(dimensions: int, words: int, number: int) -> tuple[np.ndarray, np.ndarr
     return turn, parts / np.linalg.norm(parts, axis=1, keepdims=True)
 
 
-def caps_of(vectors: np.ndarray, words: int) -> np.ndarray:
-    """For each unit vector, the numbers of the ``CODES * LISTED`` caps that it lies in.
+def caps_of(vectors: np.ndarray, words: int, codes: int) -> np.ndarray:
+    """For each unit vector, the numbers of the ``codes * LISTED`` caps that it lies in.
 
     A cap's direction joins one word from each part, so its product with a vector is a sum of
     four. A vector's caps are those around the directions that exceed all others in a code;
@@ -48,7 +51,7 @@ def caps_of(vectors: np.ndarray, words: int) -> np.ndarray:
     out = []
     best = lambda values: np.argpartition(-values, LISTED - 1, axis=1)[:, :LISTED]
     take = np.take_along_axis
-    for number in range(CODES):
+    for number in range(codes):
         turn, parts = code(vectors.shape[1], words, number)
         own = np.einsum("npd,pdw->npw", (vectors @ turn).reshape(len(vectors), PARTS, -1), parts)
         left = (own[:, 0, :, None] + own[:, 1, None, :]).reshape(len(own), -1)
@@ -56,10 +59,34 @@ def caps_of(vectors: np.ndarray, words: int) -> np.ndarray:
         i, j = best(left), best(right)
         found = best((take(left, i, 1)[:, :, None] + take(right, j, 1)[:, None, :]).reshape(len(own), -1))
         pair = take(i, found // LISTED, 1).astype(np.int64) * words ** 2 + take(j, found % LISTED, 1)
-        out.append(pair * CODES + number)
+        out.append(pair * codes + number)
     return np.concatenate(out, axis=1)
 
 
+def codes_for(dimensions: int, words: int, cosine: float) -> int:
+    """Codes by which all but ``MISSED`` of the pairs at this cosine share a cap.
+
+    With more words, caps are narrower and a pair shares one in fewer of the codes. How often
+    it does is tried on random pairs; as each code has its own rotation, misses multiply.
+    """
+    rng, trials = np.random.default_rng(dimensions), 8
+    one, other = rng.normal(size=(2, 250, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+    a, b = (caps_of(x, words, trials).reshape(-1, LISTED) for x in (one, cosine * one + np.sqrt(max(0.0, 1 - cosine ** 2)) * other))
+    missed = 1 - (a[:, :, None] == b[:, None, :]).any(axis=(1, 2)).mean()
+    return max(1, int(np.ceil(np.log(MISSED) / np.log(np.clip(missed, MISSED, 1 - 1 / len(a))))))
+
+
+def caps_for(dimensions: int, vectors: int, cosine: float) -> tuple[int, int]:
+    """The words and codes for so many vectors of one length."""
+    words = words_for(vectors)
+    while (codes := codes_for(dimensions, words, cosine)) > MOST_CODES and words > LISTED * 2:
+        words = max(LISTED * 2, words // 2)
+    return words, codes
+
+
 def _matrix(column: pa.Array) -> np.ndarray:
     return np.asarray(column.flatten()).astype(np.float64).reshape(len(column), -1)
 
@@ -69,7 +96,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _find_caps(words: int):
+def _find_caps(words: dict[int, int], codes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.asarray(batch.column(1).value_lengths())
@@ -77,7 +104,7 @@ def _find_caps(words: int):
                 same = np.flatnonzero(sizes == size)
                 for low in range(0, len(same), 1024):
                     some = pa.array(same[low:low + 1024])
-                    caps = caps_of(_unit(_matrix(batch.column(1).take(some))), words) * 4096 + size % 4096
+                    caps = caps_of(_unit(_matrix(batch.column(1).take(some))), words.get(int(size), LISTED * 2), codes) * 4096 + size % 4096
                     cuts = np.arange(len(some) + 1, dtype=np.int32) * caps.shape[1]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(some), pa.ListArray.from_arrays(pa.array(cuts), pa.array(caps.ravel()))],
@@ -126,8 +153,9 @@ def _verify_small(cosine: float):
             b = a + step
             for x, y in ((a, b), (b, a)):
                 np.minimum.at(least, x, node[y])
-            for low in range(0, len(a), 4096):
-                x, y = a[low:low + 4096], b[low:low + 4096]
+            many = max(1, (1 << 22) // caps.shape[1] ** 2)
+            for low in range(0, len(a), many):
+                x, y = a[low:low + many], b[low:low + many]
                 common = (caps[x][:, :, None] == caps[y][:, None, :]).any(axis=2)
                 first = caps[x, common.argmax(axis=1)] == cap[x]
                 np.add.at(links, x[first], copies[y[first]])
@@ -147,7 +175,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     Equal vectors are first reduced to one with a count. Each then goes to all caps that it
     lies in, and the vectors of a cap are compared in blocks of bounded size, which return
     counts and one link for each vector, never all pairs. Every link found has been verified;
-    two vectors that share no cap are missed (see ``CODES``).
+    two vectors that share no cap are missed (see ``MISSED``).
 
     Vectors that are null, empty, zero or hold a null or a number that isn't finite link with
     nothing, nor do vectors of different lengths with one another. Rows with a null id count as
@@ -158,7 +186,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.when(sound, F.col("embedding")).alias("vector"))
     distinct = stored(rows.where("vector is not null").groupBy("vector")
                       .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).where("node is not null"), "vectors")
-    placed = stored(distinct.select("node", "vector").mapInArrow(_find_caps(words_for(distinct.count())), "node long, caps array<long>"), "caps")
+    lengths = distinct.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).where("n > 1").collect()
+    plans = {r.size: caps_for(r.size, r.n, cosine) for r in lengths}
+    words, codes = {size: w for size, (w, _) in plans.items()}, max((c for _, c in plans.values()), default=1)
+    placed = stored(distinct.select("node", "vector").mapInArrow(_find_caps(words, codes), "node long, caps array<long>"), "caps")
     members = placed.select("node", F.explode("caps").alias("cap"))
     sizes = stored(members.groupBy("cap").agg(F.count("*").alias("n")).where("n > 1"), "cap-sizes")
     tasks = max(1, members.count() // 20_000)

@@ -9,7 +9,7 @@ import pytest
 from tablesense.llm import bag_minhash, words
 from tablesense.llm.components import connected_components
 from tablesense.llm.near_dup import near_duplicates
-from tablesense.llm.near_vectors import near_vectors
+from tablesense.llm.near_vectors import caps_for, caps_of, near_vectors
 
 
 def runs(text):
@@ -83,3 +83,13 @@ def test_vectors_match_all_pairs(spark):
     got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     wrong = [i for i in want if want[i] != got[i]]
     assert len(got) == len(rows) and len(wrong) <= 3
+
+
+@pytest.mark.parametrize("vectors", [1_000, 100_000, 3_000_000])
+def test_pairs_share_a_cap_at_any_number_of_vectors(vectors):
+    rng = np.random.default_rng(4)
+    a, b = np.linalg.qr(rng.normal(size=(1000, 64, 2)))[0].transpose(2, 0, 1)
+    words, codes = caps_for(64, vectors, 0.9)
+    shared = [np.intersect1d(x, y).size > 0 for low in range(0, 1000, 250) for x, y in zip(
+        caps_of(a[low:low + 250], words, codes), caps_of((0.9 * a + 0.19 ** 0.5 * b)[low:low + 250], words, codes))]
+    assert np.mean(shared) >= 0.995
