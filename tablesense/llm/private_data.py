@@ -23,6 +23,8 @@ FORMS = {
 #: Any word with a digit may be an identifier.
 OTHER = r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 _GAP = r"[\x20\x09-\x0D]+"
+#: Punctuation around a word isn't part of an identifier.
+_LEAD, _TRAIL = r"^[^\p{L}\p{N}]++", r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]++$"
 
 
 def _valid(kind: Column, found: Column) -> Column:
@@ -32,7 +34,8 @@ def _valid(kind: Column, found: Column) -> Column:
              else cast(substring(digits, -i, 1) as int) * 2 - if(substring(digits, -i, 1) > '4', 9, 0) end) % 10 = 0""")
     parts = F.forall(F.split(found, r"\."), lambda p: F.regexp_replace(p, "^0+", "").rlike("^([0-9]{0,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])$"))
     return F.when(kind == "email", True).when(kind == "ip", parts).when(kind == "card", luhn) \
-        .when(kind == "phone", F.length(digits).between(9, 15)).otherwise(F.length(found).between(6, 64))
+        .when(kind == "phone", F.length(digits).between(9, 15))\
+        .otherwise(F.length(F.regexp_replace(F.regexp_replace(found, _LEAD, ""), _TRAIL, "")).between(6, 64))
 
 
 def mentions(docs: DataFrame) -> DataFrame:
@@ -67,33 +70,39 @@ def mentions(docs: DataFrame) -> DataFrame:
 def learned(found: DataFrame, turns: int = 3, min_seeds: int = 5, min_score: float = 0.8) -> DataFrame:
     """Further identifiers, in contexts that known ones of a kind nearly always fill.
 
-    Patterns are the two words before or after an identifier. Known identifiers start with a
-    score of 1, other words with a digit with 0. In each turn a pattern's score for a kind is
-    the mean score of its distinct instances, if at least ``min_seeds`` known ones fill it;
+    Patterns are the two words before or after an identifier. Known identifiers have a score
+    of 1, other words with a digit start with 0. In each turn a pattern's score for a kind is
+    the mean score of its distinct instances, if at least ``min_seeds`` identifiers fill it;
     an instance gets the greatest score of its patterns. Instances that reach ``min_score``
-    are returned as mentions of that kind. Words within known identifiers don't count.
+    count as identifiers in the next turn, so all their contexts become patterns too. In the
+    end every occurrence of such an instance is returned as a mention of its kind, whatever
+    its context. Words within known identifiers don't count.
     """
     known = found.where("kind <> 'other'")
     inside = known.select("row_id", F.col("start").alias("s"), F.col("end").alias("e"))
+    bare = F.regexp_replace("found", _LEAD, "")
     other = found.where("kind = 'other'").join(
-        inside, (found.row_id == inside.row_id) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end")), "left_anti")
+        inside, (found.row_id == inside.row_id) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end")), "left_anti") \
+        .withColumn("start", F.col("end") - F.length(bare)).withColumn("found", F.regexp_replace(bare, _TRAIL, "")) \
+        .withColumn("end", F.col("start") + F.length("found"))
     sides = F.explode(F.array(F.concat(F.lit("<"), "before"), F.concat(F.lit(">"), "after")))
     link = lambda rows: rows.select(sides.alias("pattern"), F.xxhash64("found").alias("instance"), "kind") \
         .where("length(pattern) > 1").distinct()
-    seeds = link(known)
-    trusted = seeds.groupBy("pattern", "kind").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= min_seeds)
-    open_ = stored(link(other).drop("kind").join(trusted, "pattern").withColumn("score", F.lit(0.0)), "patterns")
+    seeds = stored(link(known).groupBy("pattern", "kind").agg(F.count("*").alias("seeds")), "seeds")
+    open_ = stored(link(other).drop("kind"), "patterns")
+    filled = open_.groupBy("pattern").agg(F.count("*").alias("others"))
+    support = seeds.select("pattern", "kind", "seeds", F.lit(0.0).alias("score"), F.lit(0).alias("sure"))
     for _ in range(turns):
-        scores = open_.groupBy("pattern", "kind").agg(
-            ((F.first("seeds") + F.sum("score")) / (F.first("seeds") + F.count("*"))).alias("pattern_score"))
-        best = open_.join(scores, ["pattern", "kind"]).groupBy("instance", "kind").agg(F.max("pattern_score").alias("score"))
-        open_ = open_.drop("score").join(best, ["instance", "kind"])
-    sure = open_.where(F.col("score") >= min_score).groupBy("pattern", "instance") \
-        .agg(F.max(F.struct("score", "kind")).alias("best")).select("pattern", "instance", "best.kind", "best.score")
-    spots = other.select("row_id", "start", "end", "found", "before", "after", sides.alias("pattern"),
-                         F.xxhash64("found").alias("instance"))
-    return spots.join(sure, ["pattern", "instance"]).groupBy("row_id", "start", "end") \
-        .agg(F.max(F.struct("score", "kind")).alias("best")).select("row_id", "best.kind", "start", "end")
+        scores = support.groupBy("pattern", "kind").agg(*(F.sum(c).alias(c) for c in ("seeds", "score", "sure"))) \
+            .where(F.col("seeds") + F.col("sure") >= min_seeds).join(filled, "pattern") \
+            .select("pattern", "kind", ((F.col("seeds") + F.col("score")) / (F.col("seeds") + F.col("others"))).alias("score"))
+        best = stored(open_.join(scores, "pattern").groupBy("instance", "kind").agg(F.max("score").alias("score")), "scores")
+        support = seeds.select("pattern", "kind", "seeds", F.lit(0.0).alias("score"), F.lit(0).alias("sure")).unionByName(
+            open_.join(best, "instance").select("pattern", "kind", F.lit(0).alias("seeds"), "score",
+                                                (F.col("score") >= min_score).cast("int").alias("sure")))
+    sure = best.where(F.col("score") >= min_score).groupBy("instance").agg(F.max(F.struct("score", "kind")).alias("best"))
+    return other.withColumn("instance", F.xxhash64("found")).drop("kind").join(sure, "instance") \
+        .select("row_id", "best.kind", "start", "end")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

@@ -59,6 +59,19 @@ def test_contexts_of_known_identifiers_reveal_others(spark):
     assert not found[51] and all(len(found[i]) == 1 for i in range(12))
 
 
+def test_learned_identifiers_teach_their_own_contexts(spark):
+    # Numbers and member codes are made up for the test.
+    rows = [(i, f"text {i} member number: +1 555 010 {1000 + i} thanks") for i in range(40)] + \
+           [(100 + i, f"see member number: ZX-9981{i} thanks") for i in range(6)] + \
+           [(200 + i, f"we sent badge holder ZX-9981{i} home early") for i in range(6)] + \
+           [(300, "we sent badge holder QQ-70001 home early"), (301, "Nobody knew (ZX-99813), it seems"), (302, "some other thing: ZX-11111 there")]
+    found = {r.doc_id: r.spans for r in private_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    text = dict(rows)
+    marked = {i: [text[i][s.start:s.end] for s in found[i]] for i in text if i >= 100}
+    assert marked == {100 + i: [f"ZX-9981{i}"] for i in range(6)} | {200 + i: [f"ZX-9981{i}"] for i in range(6)} | \
+        {300: ["QQ-70001"], 301: ["ZX-99813"], 302: []}
+
+
 def test_redaction_replaces_spans(docs):
     clean = {r.doc_id: r.text for r in private_data.redacted(docs, private_data.personal_data(docs)).collect()}
     assert clean[8] == "é😀 <ip> ü <email>" and clean[0] is None and clean[3] == "one"
