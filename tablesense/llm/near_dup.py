@@ -101,6 +101,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("group_id"), F.lit(True))))
 
 
+def with_text_groups(docs: DataFrame) -> DataFrame:
+    """The documents with ``text_key``, a hash of the text, and ``text_group``.
+
+    The group is equal for all rows with equal or similar texts, whatever their ids.
+    """
+    rows = docs.withColumn("text_key", F.xxhash64("text"))
+    groups = near_duplicates(rows.select("text_key", "text").dropDuplicates(["text_key"]), "text_key")
+    return rows.join(groups.select("text_key", F.col("group_id").alias("text_group")), "text_key")
+
+
 def _links(buckets: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) that connect all texts of a bucket which belong together.
 

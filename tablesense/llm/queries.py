@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablesense.llm.line_rules import line_quality
 from tablesense.llm.main_text import learn_nodes, main_text
-from tablesense.llm.near_dup import near_duplicates
+from tablesense.llm.near_dup import near_duplicates, with_text_groups
 from tablesense.llm.near_vectors import near_vectors
 from tablesense.llm.ngram_lm import score_texts
 from tablesense.llm.packing import pack
@@ -49,8 +49,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack(_table(spark, base_dir, "documents"))
+    """All documents packed into training sequences, equal and similar ones apart."""
+    return pack(with_text_groups(_table(spark, base_dir, "documents")), cluster=F.col("text_group"))
 
 
 def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:

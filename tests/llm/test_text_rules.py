@@ -9,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tablesense.llm import line_rules, packing, pieces, private_data
+from tablesense.llm import line_rules, packing, pieces, private_data, queries
 
 SCHEMA = "doc_id long, text string, source string, start string, row_id string, host string"
 LONG = "word" * 30_000
@@ -161,6 +161,14 @@ def test_packing_covers_every_text_without_conflict(spark):
     assert len(sequences) <= 1.3 * sum(map(len, filter(None, text.values()))) / 1000
 
 
+def test_similar_documents_are_packed_apart(spark, tmp_path):
+    words = [f"word{k}" for k in range(100)]
+    rows = [(None if i == 3 else i, " ".join(words[:90 + i % 5]), f"s{i}") for i in range(8)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    packed = queries.packed_documents(spark, str(tmp_path)).collect()
+    assert len(packed) == len({r.sequence for r in packed}) == 8
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert private_data.personal_data(none).count() == line_rules.line_quality(none).count() == packing.pack(none).count() == 0
