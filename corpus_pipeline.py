@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesense.llm.near_dup import near_duplicates
+from tablesense.llm.near_dup import with_text_groups
 from tablesense.llm.packing import pack
 from tablesense.llm.private_data import personal_data, redacted
 from tablesense.llm.quality_fm import learn_quality, quality_score
@@ -34,9 +34,14 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal or similar ones; those without an id all stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    one = docs.where("doc_id is not null").join(kept, "doc_id").dropDuplicates(["doc_id"])
+    """Keeps one document of each group of equal or similar ones; those without an id all stay.
+
+    Documents are told apart by id and text. Texts without a word are equal to no other id's.
+    """
+    named = with_text_groups(docs.where("doc_id is not null"))
+    alone = F.when(F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]"), None).otherwise(F.col("doc_id"))
+    first = named.groupBy("text_group", alone.alias("alone")).agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*")
+    one = named.join(first.distinct(), ["doc_id", "text_key"]).dropDuplicates(["doc_id", "text_key"])
     return one.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_copies
 from tablesense.llm import bag_minhash, words
 from tablesense.llm.components import connected_components
 from tablesense.llm.near_dup import near_duplicates
@@ -93,3 +94,10 @@ def test_pairs_share_a_cap_at_any_number_of_vectors(vectors):
     shared = [np.intersect1d(x, y).size > 0 for low in range(0, 1000, 250) for x, y in zip(
         caps_of(a[low:low + 250], words, codes), caps_of((0.9 * a + 0.19 ** 0.5 * b)[low:low + 250], words, codes))]
     assert np.mean(shared) >= 0.995
+
+
+def test_one_document_of_each_group_stays_where_ids_repeat(spark):
+    one, two, three = (" ".join(f"{name}{k}" for k in range(80)) for name in ("one", "two", "three"))
+    rows = [(1, one), (2, one + " more"), (2, two), (2, two), (3, three), (3, two), (4, ""), (5, ""), (5, ""), (None, one)]
+    kept = drop_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert collections.Counter(map(tuple, kept)) == collections.Counter([(1, one), (2, two), (3, three), (4, ""), (5, ""), (None, one)])
