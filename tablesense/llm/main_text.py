@@ -161,7 +161,7 @@ def _read(batch: list[str | None]) -> list:
 
 
 def learn_nodes(pages: DataFrame, most: int = 1_500) -> BoostedTrees:
-    """Fits the trees to the nodes of about ``most`` pages that mark parts of their text.
+    """Fits the trees to the nodes of at most about ``most`` different pages that mark parts of their text.
 
     A node is an example of the main text if the nearest mark at or above it says so and none
     above says otherwise. In every second copy of the examples the marks are hidden, so that
@@ -176,7 +176,7 @@ def learn_nodes(pages: DataFrame, most: int = 1_500) -> BoostedTrees:
             yield pa.RecordBatch.from_pydict({"x": pa.array(x.tolist(), pa.list_(pa.int32()))})
 
     rows = pages.where(F.expr(f"html is not null and pmod(xxhash64(html, 'sample'), {1 << 30}) < {share}")) \
-        .select("html").mapInArrow(run, "x array<int>").toArrow().combine_chunks()
+        .select("html").distinct().mapInArrow(run, "x array<int>").toArrow().combine_chunks()
     if not rows.num_rows:
         return BoostedTrees()
     x = np.asarray(rows["x"].combine_chunks().flatten()).reshape(rows.num_rows, -1).astype(np.int64)

@@ -104,3 +104,10 @@ def test_trees_learn_an_interaction():
     x = np.random.default_rng(1).integers(0, 16, (4000, 3))
     y = ((x[:, 0] > 7) != (x[:, 1] > 4)).astype(float)
     assert ((BoostedTrees.fit(x, y).raw(x) > 0) == y).mean() > 0.99
+
+
+def test_repeated_pages_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(main_text.BoostedTrees, "fit", lambda x, label: len(x))
+    page = "<article><p>one</p><p>two</p></article><nav>three</nav>"
+    pages = spark.createDataFrame([(i, page) for i in range(60)], "page_id long, html string")
+    assert main_text.learn_nodes(pages) == main_text.learn_nodes(pages.limit(1)) > 0
