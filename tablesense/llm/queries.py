@@ -16,6 +16,7 @@ from tablesense.llm.packing import pack
 from tablesense.llm.pieces import round_trip
 from tablesense.llm.private_data import personal_data
 from tablesense.llm.quality_fm import learn_quality, quality
+from tablesense.llm.slack_packing import pack_tokens
 from tablesense.llm.toxicity import learn_lexicon, toxicity
 
 
@@ -88,3 +89,13 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repetition within every document, and the verdict on lines common on its host."""
     return line_quality(_table(spark, base_dir, "documents")).drop("common")
+
+
+def packed_tokens(spark: SparkSession, base_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """All documents as tokens in sequences of 1,024, with hardly any room left.
+
+    ``ranks_path`` names a file of byte-level BPE ranks that the driver can read; by default
+    the one in the folder that TOKENIZER_DIR names.
+    """
+    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        return pack_tokens(_table(spark, base_dir, "documents"), f.read())
