@@ -19,7 +19,8 @@ from tablesense.llm.labels import fold
 from tablesense.llm.words import mix, slices
 from tablesense.session import stored
 
-CHUNK_BYTES = 16 << 20
+#: Text in a chunk, and text whose words and pairs one task adds up.
+CHUNK_BYTES, OWNER_BYTES = 4 << 20, 8 << 20
 END = np.uint64(0x1F3D5B79A2C4E680)
 #: Contexts are pooled by the logarithm of their count; ratios are held in steps of 1.1 %.
 BUCKETS, OCTAVE, LOW, STEPS = 16, 64, -20, 3600
@@ -27,35 +28,37 @@ ADDED = 0.1
 
 
 class _Chunk:
-    """The tokens of a chunk and its distinct keys, the words' before the pairs'."""
+    """The tokens of a chunk and its distinct words and pairs.
 
-    def __init__(self, texts: pa.Table, parts: int):
+    Keys are ordered; the first ``bits`` of a key name the task that owns it. ``word`` and
+    ``pair`` are each token's place among them.
+    """
+
+    def __init__(self, texts: pa.Table):
         column = texts["text"].combine_chunks() if texts.num_rows else pa.array([], pa.string())
         words, sizes = [], []
         for part in slices(column):
-            n = np.diff(part.at)
             words.append(np.insert(part.hashes, part.at[1:], END))
-            sizes.append(n + 1)
-        self.token, self.size = np.concatenate(words), np.concatenate(sizes)
-        self.doc = np.repeat(np.arange(len(self.size)), self.size)
+            sizes.append(np.diff(part.at) + 1)
+        token, self.size = np.concatenate(words), np.concatenate(sizes)
+        del words
+        self.doc = np.repeat(np.arange(len(self.size), dtype=np.int32), self.size)
         self.train = np.asarray(texts["train"].combine_chunks().cast(pa.int8())).astype(bool)[self.doc]
-        before = np.concatenate([[END], self.token[:-1]])     # a text follows an end
-        self.before = before
+        self.words, self.word = self._distinct(mix(token))
+        before = mix(np.concatenate([[END], token[:-1]]) ^ np.uint64(0xA5A5A5A5))     # a text follows an end
         with np.errstate(over="ignore"):
-            pair = mix(self.token + mix(before ^ np.uint64(0xA5A5A5A5)))
-        self.words, word = self._distinct(mix(self.token) & ~np.uint64(1), parts)
-        self.pairs, pairs = self._distinct(pair | np.uint64(1), parts)
-        self.word, self.pair = word, pairs
+            before += token
+        del token
+        self.pairs, self.pair = self._distinct(mix(before))
 
     @staticmethod
-    def _distinct(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct keys ordered by owner, as (owner, 48-bit code), and each token's place there.
-
-        The last bit of a code tells words from pairs.
-        """
-        code = ((keys >> np.uint64(17)) << np.uint64(1)) | (keys & np.uint64(1))
-        owner = (keys >> np.uint64(1)) % np.uint64(parts)
-        return np.unique((owner << np.uint64(48)) | (code & np.uint64((1 << 48) - 1)), return_inverse=True)
+    def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.concatenate([[True], keys[1:] != keys[:-1]])
+        place = np.empty(len(keys), np.int32)
+        place[order] = np.cumsum(first, dtype=np.int32) - 1
+        return keys[first], place
 
 
 def _planes(values: np.ndarray, width: int) -> bytes:
@@ -69,18 +72,22 @@ def _from_planes(data: bytes, width: int) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _send(parts: int):
-    """A row for each owner: the codes of the chunk's keys and their counts in training texts."""
+def _send(bits: int):
+    """A row for each owner: the codes of the chunk's keys and their counts in training texts.
+
+    A code is the 48 bits that follow the owner's, or what is left of them.
+    """
     def run(key: tuple, texts: pa.Table) -> pa.Table:
-        chunk = _Chunk(texts, parts)
+        chunk = _Chunk(texts)
         rows = {"part": [], "chunk": [], "words": [], "codes": [], "counts": []}
         for words, keys, place in ((True, chunk.words, chunk.word), (False, chunk.pairs, chunk.pair)):
             counts = np.bincount(place, chunk.train, len(keys)).astype(np.uint64)
-            cuts = np.searchsorted(keys >> np.uint64(48), np.arange(parts + 1))
-            for part in np.flatnonzero(np.diff(cuts)):
-                some = slice(cuts[part], cuts[part + 1])
-                for name, value in zip(rows, (part, key[0].as_py(), words,
-                                              np.ascontiguousarray(keys[some].view(np.uint8).reshape(-1, 8)[:, :6]).tobytes(),
+            owner = keys >> np.uint64(64 - bits)
+            codes = (keys << np.uint64(bits)) >> np.uint64(16)
+            cuts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1], [True]]))
+            for some in map(slice, cuts[:-1], cuts[1:]):
+                for name, value in zip(rows, (int(owner[some.start]), key[0].as_py(), words,
+                                              np.ascontiguousarray(codes[some].view(np.uint8).reshape(-1, 8)[:, :6]).tobytes(),
                                               _planes(counts[some], 4))):
                     rows[name].append(value)
         return pa.table(rows, pa.schema([("part", pa.int64()), ("chunk", pa.int64()), ("words", pa.bool_()),
@@ -89,22 +96,19 @@ def _send(parts: int):
 
 
 def _add_up(rows: pa.Table) -> pa.Table:
-    """Replaces the counts of each row by the sums over all chunks."""
-    codes = []
-    for data in rows["codes"].to_pylist():
-        code = np.zeros((len(data) // 6, 8), np.uint8)
-        code[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-        codes.append(code.view(np.uint64).ravel())
-    counts = np.concatenate([_from_planes(c, 4) for c in rows["counts"].to_pylist()])
-    distinct, place = np.unique(np.concatenate(codes), return_inverse=True)
-    total = np.bincount(place, counts, len(distinct))
-    word = (distinct & np.uint64(1)) == 0
-    sums, cuts = total[place].astype(np.uint64), np.cumsum([len(c) for c in codes])[:-1]
-    first = np.arange(rows.num_rows) == 0
+    """Replaces the counts of each row, all of words or all of pairs, by the sums over all chunks."""
+    sizes = [len(data) // 6 for data in rows["codes"].to_pylist()]
+    codes = np.zeros((sum(sizes), 8), np.uint8)
+    codes[:, :6] = np.frombuffer(b"".join(rows["codes"].to_pylist()), np.uint8).reshape(-1, 6)
+    distinct, place = np.unique(codes.view(np.uint64).ravel(), return_inverse=True)
+    del codes
+    total = np.bincount(place, np.concatenate([_from_planes(c, 4) for c in rows["counts"].to_pylist()]), len(distinct))
+    sums, first = total[place].astype(np.uint64), np.arange(rows.num_rows) == 0
+    words = rows["words"][0].as_py()
     return pa.table({
         "part": rows["part"], "chunk": rows["chunk"], "words": rows["words"],
-        "counts": pa.array([_planes(s, 5) for s in np.split(sums, cuts)], pa.binary()),
-        "tokens": np.where(first, int(total[word].sum()), 0), "vocabulary": np.where(first, int((total[word] > 0).sum()), 0)})
+        "counts": pa.array([_planes(s, 5) for s in np.split(sums, np.cumsum(sizes)[:-1])], pa.binary()),
+        "tokens": np.where(first, int(total.sum()) * words, 0), "vocabulary": np.where(first, int((total > 0).sum()) * words, 0)})
 
 
 def _steps(context: np.ndarray, pair: np.ndarray, base: np.ndarray) -> np.ndarray:
@@ -115,19 +119,18 @@ def _steps(context: np.ndarray, pair: np.ndarray, base: np.ndarray) -> np.ndarra
     return bucket * STEPS + step.astype(np.int64)
 
 
-def _measure(parts: int, tokens: int, vocabulary: int):
+def _measure(tokens: int, vocabulary: int):
     """For each text, its base score and how its tokens fall into buckets and steps."""
     whole = tokens + ADDED * (vocabulary + 1)
 
     def run(texts: pa.Table, counts: pa.Table) -> pa.Table:
         if not texts.num_rows:
             return pa.table({c: pa.array([], t) for c, t in zip(MEASURED, _TYPES)})
-        chunk = _Chunk(texts, parts)
+        chunk = _Chunk(texts)
         counts = counts.sort_by([("words", "descending"), ("part", "ascending")])
         got = np.concatenate([_from_planes(c, 5) for c in counts["counts"].to_pylist()]).astype(np.float64)
         own, pair = got[:len(chunk.words)][chunk.word], got[len(chunk.words):][chunk.pair]
-        texts_end = own[chunk.token == END][0]
-        context = np.concatenate([[texts_end], own[:-1]])
+        context = np.concatenate([own[-1:], own[:-1]])       # the last token is an end, and the first follows one
         score = np.log10((own + ADDED) / whole)
         per = lambda values: np.bincount(chunk.doc, values, len(chunk.size))
         steps = _steps(context, pair, (own + ADDED) / whole)
@@ -177,15 +180,16 @@ def score_texts(docs: DataFrame, folds: int = 10) -> DataFrame:
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
                        (fold("doc_id", folds) != 0).alias("train"))
-    parts = int((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES) + 1
-    dealt = rows.withColumn("chunk", F.expr(f"pmod(xxhash64(doc_id, text), {parts})"))
-    sent = dealt.groupBy("chunk").applyInArrow(_send(parts), "part long, chunk long, words boolean, codes binary, counts binary")
-    counts = stored(sent.groupBy("part").applyInArrow(
+    size = int(rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    dealt = rows.withColumn("chunk", F.expr(f"pmod(xxhash64(doc_id, text), {size // CHUNK_BYTES + 1})"))
+    sent = dealt.groupBy("chunk").applyInArrow(_send((size // OWNER_BYTES + 1).bit_length()),
+                                               "part long, chunk long, words boolean, codes binary, counts binary")
+    counts = stored(sent.groupBy("part", "words").applyInArrow(
         _add_up, "part long, chunk long, words boolean, counts binary, tokens long, vocabulary long"), "counts")
     total = counts.agg(F.sum("tokens"), F.sum("vocabulary")).first()
     tokens, vocabulary = (int(x or 0) for x in total)
     measured = stored(dealt.groupBy("chunk").cogroup(counts.select("chunk", "part", "words", "counts").groupBy("chunk")).applyInArrow(
-        _measure(parts, tokens, vocabulary),
+        _measure(tokens, vocabulary),
         "doc_id long, n_tokens long, n_known long, base_score double, steps binary, left_out binary"), "measured")
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,7 +58,32 @@ def test_machine_sums_pairs_in_linear_time():
     assert np.allclose(model.score(f, x, np.array([0, 3]))[0], plain)
 
 
-def test_language_model_counts_and_gain(spark):
+def plain_scores(tokens, train, added=0.1, turns=100):
+    """Log10 probability of each text (ending in None) under a mixture of pairs and words, from its definition."""
+    pairs = {i: list(zip([None, *said[:-1]], said)) for i, said in tokens.items()}
+    one = collections.Counter(w for i in train for w in tokens[i])
+    two = collections.Counter(p for i in train for p in pairs[i])
+    whole = sum(one.values()) + added * (len(one) + 1)
+    bucket = lambda n: min(int(math.log2(n + 1)), 15)
+    ratio = lambda v, w, out: (two[v, w] - out) / max(one[v] - out, 1) / ((one[w] - out + added) / (whole - out))
+    held = collections.defaultdict(list)                     # every training token, taken out of the counts
+    for i in train:
+        for v, w in pairs[i]:
+            held[bucket(one[v] - 1)].append(ratio(v, w, 1))
+    weight = {}
+    for b, ratios in held.items():
+        share = 0.5
+        for _ in range(turns):
+            share = min(sum(share * r / (share * r + 1 - share) for r in ratios) / len(ratios), 0.999)
+        weight[b] = share
+    mixed = lambda v, w: weight.get(bucket(one[v]), 0) * ratio(v, w, 0) + 1 - weight.get(bucket(one[v]), 0)
+    return {i: sum(math.log10(mixed(v, w) * (one[w] + added) / whole) for v, w in said) for i, said in pairs.items()}
+
+
+@pytest.mark.parametrize("size", [4 << 20, 500])
+def test_language_model_counts_and_gain(spark, monkeypatch, size):
+    monkeypatch.setattr(ngram_lm, "CHUNK_BYTES", size)
+    monkeypatch.setattr(ngram_lm, "OWNER_BYTES", size)
     rng = np.random.default_rng(3)
     words = [f"W{i}" for i in range(40)]
     texts = [None, "", "A b\tA"] + [" ".join(words[(s + 3 * k + (rng.random() < 0.2)) % 40] for k in range(30)) for s in rng.integers(0, 40, 300)]
@@ -73,6 +98,8 @@ def test_language_model_counts_and_gain(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(w in count for w in own), n)
         assert math.isclose(r.base_score, sum(math.log10((count[w] + 0.1) / (n + 0.1 * (v + 1))) for w in own), rel_tol=1e-9)
         assert r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 10 == 0)
+    want = plain_scores(tokens, [i for i in tokens if zlib.crc32(str(i).encode()) % 10])
+    assert all(math.isclose(r.score, want[r.doc_id], rel_tol=2e-3) for r in rows)
     held = [r for r in rows if r.held_out]
     assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
     assert ngram_lm.score_texts(docs.limit(0)).count() == 0
