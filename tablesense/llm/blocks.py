@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 def meetings(members: DataFrame, sizes: DataFrame, key: str, block: int) -> DataFrame:
     """Rows by which every asking member of a group meets each member once.
 
-    ``members`` has ``key``, ``node`` and a boolean ``asking``; ``sizes`` has ``key`` and the
-    group's size ``n``, for the groups that are wanted. A group of n members is dealt into
-    ceil(n / block) blocks, and each pair of blocks (i, j) is a cell: block i asks (``asks`` is
-    true) and block j answers. So a cell never holds more than about two blocks.
+    ``members`` has ``key``, ``node`` and a boolean ``asking``; ``sizes`` has ``key``, the
+    group's size ``n`` and how many of it are ``asking``, for the groups that are wanted. The
+    asking members are dealt into ceil(asking / block) blocks and all members into
+    ceil(n / block). Each pair (i, j) of these is a cell: block i asks (``asks`` is true) and
+    block j answers. So a cell holds about two blocks at most, and a member is repeated only
+    as often as there are blocks on the other side.
     """
-    blocks = sizes.select(key, F.ceil(F.col("n") / block).cast("int").alias("blocks"))
-    dealt = members.join(blocks, key).withColumn("own", F.expr("pmod(hash(node), blocks)"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    number = lambda n: F.ceil(F.col(n) / block).cast("int")
+    blocks = sizes.select(key, number("asking").alias("rows"), number("n").alias("columns"))
+    dealt = members.join(blocks, key)
+    own = lambda side: F.expr(f"pmod(hash(node), {side})")
+    every = lambda side: F.explode(F.sequence(F.lit(0), F.col(side) - 1))
     rest = [c for c in members.columns if c != "asking"]
-    return dealt.where("asking").select(*rest, F.lit(True).alias("asks"), F.col("own").alias("i"), every.alias("j")) \
-        .unionByName(dealt.select(*rest, F.lit(False).alias("asks"), every.alias("i"), F.col("own").alias("j")))
+    return dealt.where("asking").select(*rest, F.lit(True).alias("asks"), own("rows").alias("i"), every("columns").alias("j")) \
+        .unionByName(dealt.where("rows > 0").select(*rest, F.lit(False).alias("asks"), every("rows").alias("i"), own("columns").alias("j")))
 
 
 def shared_counts(rows: np.ndarray, columns: np.ndarray, asks: np.ndarray, width: int = 4096) -> np.ndarray:

@@ -130,8 +130,8 @@ def _links(buckets: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
         like = found[-1].select(F.col("a").alias("node"), F.col("b").alias("lead"), F.lit(True).alias("like"))
         state = stored(state.join(like, ["node", "lead"], "left")
                        .select("band", "node", "lead", (F.col("inside") | F.col("like").isNotNull()).alias("inside")), "state")
-    sizes = state.groupBy("band").agg(F.count("*").alias("n"), F.sum(F.when(~F.col("inside"), 1)).alias("out")) \
-        .where("out > 0 and n > 2")
+    sizes = state.groupBy("band").agg(F.count("*").alias("n"), F.count_if(~F.col("inside")).alias("asking")) \
+        .where("asking > 0 and n > 2")
     cells = meetings(state.select("band", "node", "inside", (~F.col("inside")).alias("asking")), sizes, "band", BLOCK)
     found.append(cells.join(runs, "node").groupBy("band", "i", "j")
                  .applyInArrow(_compare(threshold), "a long, b long").distinct())

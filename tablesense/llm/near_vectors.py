@@ -196,7 +196,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     out, whole = "node long, links long, other long", distinct.join(placed, "node")
     few = members.join(sizes.where(F.col("n") <= SMALL).drop("n"), "cap").join(whole, "node") \
         .groupBy(F.expr(f"pmod(xxhash64(cap), {tasks})").alias("task")).applyInArrow(_verify_small(cosine), out)
-    cells = meetings(members.withColumn("asking", F.lit(True)), sizes.where(F.col("n") > SMALL), "cap", BLOCK)
+    cells = meetings(members.withColumn("asking", F.lit(True)), sizes.where(F.col("n") > SMALL).withColumn("asking", F.col("n")), "cap", BLOCK)
     many = cells.join(whole, "node").groupBy("cap", "i", "j").applyInArrow(_verify(cosine), out)
     found = stored(few.unionByName(many), "vector-links")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))

@@ -8,6 +8,7 @@ import pytest
 
 from corpus_pipeline import drop_copies
 from tablesense.llm import bag_minhash, words
+from tablesense.llm.blocks import meetings
 from tablesense.llm.components import connected_components
 from tablesense.llm.near_dup import near_duplicates
 from tablesense.llm.near_vectors import caps_for, caps_of, near_vectors
@@ -63,6 +64,16 @@ def test_groups_match_all_pairs(spark, texts):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_of_a_large_group_follow_those_that_ask(spark):
+    sizes = spark.createDataFrame([(1, 20_000, 1), (2, 3_000, 700)], "band long, n long, asking long")
+    members = spark.range(20_000).selectExpr("1L as band", "id as node", "id = 7 as asking") \
+        .unionByName(spark.range(3_000).selectExpr("2L as band", "id as node", "id < 700 as asking"))
+    cells = meetings(members, sizes, "band", 512)
+    assert {r.band: r["count"] for r in cells.groupBy("band").count().collect()} == {1: 20_000 + 40, 2: 2 * 3_000 + 6 * 700}
+    met = cells.where("band = 2 and asks").alias("a").join(cells.where("band = 2 and not asks").alias("b"), ["i", "j"])
+    assert met.count() == met.select("a.node", "b.node").distinct().count() == 700 * 3_000
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 60)] + [(7, 7), (None, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
