@@ -17,8 +17,10 @@ from tablesense.llm.trees import STEPS, BoostedTrees
 BLOCKS = ("html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
           "caption blockquote pre figure figcaption address details summary nav header footer aside form fieldset menu "
           "dialog search select option button label").split()
-#: Elements that hold no text of the page, up to their end tag.
-RAW = "script|style|template|noscript|svg|iframe|object|textarea|title|math|canvas|audio|video"
+#: Elements that hold no text of the page. Those of the first kind run to their end tag or the end
+#: of the page. The others only count as such if they have an end tag; drawings may end in their own tag.
+RAW = "script|style|textarea|title|iframe|noscript"
+EMBEDDED = "template|svg|math|object|canvas|audio|video"
 #: What elements and words of class, id and role say about the text below them.
 MAIN_TAGS = {"article", "main"}
 OTHER_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "search", "select", "button", "fieldset"}
@@ -27,9 +29,12 @@ OTHER_WORDS = set("""ad ads advert adverts advertisement adsense banner sponsor
     breadcrumb breadcrumbs header masthead footer sidebar aside complementary contentinfo cookie cookies consent gdpr notice notices alert
     popup modal overlay dialog comment comments disqus replies respond form login signup subscribe subscription newsletter search
     share sharing social related recommended pager pagination toolbar widget widgets""".split())
+_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _TOKEN = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*+>.*?(?:</\1\s*+>|\Z)
-    |<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<(/?)([a-z][^\s/>]*+)([^>]*+)>|<[!?/][^>]*+>""", re.S | re.I | re.X)
+    rf"""<!--.*?(?:-->|\Z)|<({RAW})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)
+    |<(?:svg|math)(?=[\s/>]){_ATTRIBUTES}(?<=/)>|<({EMBEDDED})(?=[\s/>]){_ATTRIBUTES}>.*?</\2\s*+>
+    |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<more>{_ATTRIBUTES})>
+    |<(?P<end_>/?)(?P<tag_>[a-z][^\s/>]*+)(?P<more_>[^>]*+)>|<[!?/][^>]*+>""", re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CLOSES_P = set(BLOCKS) - {"label", "button", "select", "option"}
 _KEPT_OPEN = {"li": {"ul", "ol", "menu"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "tr": {"table"}, "dt": {"dl"}, "dd": {"dl"},
@@ -64,8 +69,8 @@ def read_page(html: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, li
             if link:
                 linked[stack[-1]] += len(text)
         at = m.end()
-        tag = (m[3] or m[6] or "").lower()
-        end = m[2] or m[5]
+        tag = (m["tag"] or m["tag_"] or "").lower()
+        end = m["end"] or m["end_"]
         if tag == "a":
             link = not end
         elif tag in ("br", "hr"):
@@ -89,7 +94,7 @@ def read_page(html: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, li
                         if name == tag or {name, tag} in ({"td", "th"}, {"dt", "dd"}):
                             del stack[i:]
                             break
-                nodes.append((stack[-1], number, _mark(tag, m[4] or m[7])))
+                nodes.append((stack[-1], number, _mark(tag, m["more"] or m["more_"])))
                 linked.append(0)
                 stack.append(len(nodes) - 1)
             runs.append((stack[-1], []))

@@ -122,6 +122,15 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert said.strip() in got[4] and "Buy" not in got[4] and "Home" not in got[4]
 
 
+@pytest.mark.parametrize("html, want", [
+    ("<p>one</p><svg class=i /><p>two</p>", "one two"), ('<p>one</p><svg title="a>b"/><p>two</p>', "one two"),
+    ("<p>one</p><svg><text>no</text></svg><p>two</p>", "one two"), ("<p>one</p><video-js>two</video-js><p>three</p>", "one two three"),
+    ("<p>one</p><title-card>two</title-card>", "one two"), ("<p>one</p><video src=x><p>two</p>", "one two"),
+    ("<p>one</p><script>no", "one"), ("<p>one</p><style/>no</style><p>two", "one two"), ("<p>a<SVG>no</svg >b", "a b")])
+def test_only_embedded_matter_is_skipped(html, want):
+    assert " ".join(" ".join(part for _, parts in main_text.read_page(html)[1] for part in parts).split()) == want
+
+
 def test_choices_never_contradict():
     parent = np.array([-1, 0, 1, 2, 1])
     assert main_text.decode(np.array([-1.0, 5, -3, 0.5, 2]), parent).tolist() == [False, True, False, False, True]
