@@ -69,9 +69,11 @@ def column_stats(df: DataFrame, by: Sequence[str] = (), distinct: str = "exact",
 
     ``distinct``: 'exact', 'approx' (HLL sketch, about 0.8 % error) or 'none'.
     ``quartiles``: 'none', 'exact' (linear interpolation at q*(n-1)) or 'approx'.
-    NaN counts as null everywhere.
+    NaN counts as null everywhere. A table without columns has no rows here.
     """
     by = list(by)
+    if not set(df.columns) - set(by):
+        return column_stats(df.withColumn("_none", F.lit("")), by, distinct, quartiles, accuracy).where(F.lit(False))
     clean = clean_nan(df)
     fields = [f for f in clean.schema.fields if f.name not in by]
     aggs = [F.count(F.lit(1)).alias("_rows")]

@@ -62,6 +62,8 @@ def iqr_outliers(df: DataFrame, by: Sequence[str] = (), skip_zero_iqr: bool = Tr
     by = list(by)
     clean = clean_nan(df)
     cols = [f.name for f in clean.schema.fields if is_numeric_type(f.dataType) and f.name not in by]
+    if not cols:
+        return iqr_outliers(df.withColumn("_none", F.lit(0.0)), by, skip_zero_iqr, approx, accuracy).where(F.lit(False))
     st = column_stats(df.select(*[q(c) for c in by + cols]), by, distinct="none",
                       quartiles="approx" if approx else "exact", accuracy=accuracy)
     bounds = st.select(*by, "column_name", "ordinal", "rows", F.col("p25").alias("q1"), F.col("p75").alias("q3"))

@@ -32,6 +32,8 @@ def blank_text_columns(df: DataFrame) -> DataFrame:
 
 def long_texts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Unpivot text columns to ``(key, column_name, text)``; null becomes empty text."""
+    if not columns:
+        return df.select(q(key), F.lit("").alias("column_name"), F.lit("").alias("text")).where(F.lit(False))
     args = ", ".join(f"{lit_str(c)}, COALESCE({q(c)}, '')" for c in columns)
     return df.selectExpr(q(key), f"stack({len(columns)}, {args}) AS (column_name, text)")
 

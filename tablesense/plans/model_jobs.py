@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablesense import sinks
 from tablesense.operators import clean as C
+from tablesense.operators import explain as EX
 from tablesense.operators import models as MD
 from tablesense.operators.records import performance_labels
 from tablesense.session import scratch_path
@@ -45,7 +46,7 @@ def _fit_each(spark, base_dir, targets, model_name):
     df = model_table(spark, base_dir)
     out = []
     for target, task in targets:
-        num, cat = MD.regression_features(target) if task == "regression" else MD.classification_features(target)
+        num, cat = MD.features_of(target, task)
         out.append(MD.fit(df, target, task, model_name, num, cat))
     return out
 
@@ -99,7 +100,7 @@ def fit_linear_regression(spark, base_dir, model_dir: str | None = None):
     model_dir = model_dir or scratch_path(spark, "glucose-linear-model")
     if res.model is not None:
         res.model.write().overwrite().save(model_dir)
-    terms = MD.linear_terms(res, LINEAR_FEATURES) if res.model is not None else []
+    terms = MD.linear_terms(res, res.numeric) if res.model is not None else []
     return spark.createDataFrame([(t, c, res.score, res.train_rows, res.test_rows) for t, c in terms],
                                  "term string, coefficient double, r2 double, train_rows bigint, test_rows bigint")
 
@@ -108,8 +109,8 @@ def _linear_contributions(spark, base_dir) -> DataFrame:
     data, res = _linear(spark, base_dir)
     if res.model is None:
         return spark.createDataFrame([], "record_id bigint, feature string, value double, contribution double")
-    terms = dict(MD.linear_terms(res, LINEAR_FEATURES))
-    means = MD.training_means(res, LINEAR_FEATURES)
+    terms = dict(MD.linear_terms(res, res.numeric))
+    means = MD.training_means(res, res.numeric)
     return MD.contributions(data, terms, means)
 
 
@@ -135,7 +136,7 @@ def forest_feature_importance(spark, base_dir, top: int = 10):
     """Input columns ranked by the diabetes-label forest's own importance."""
     num, cat = MD.classification_features("diabetes_status")
     res = MD.fit(model_table(spark, base_dir), "diabetes_status", "classification", "RandomForestClassifier", num, cat)
-    imp = sorted(MD.forest_importance(res, num, cat) if res.model is not None else [], key=lambda x: (-x[1], x[0]))[:top]
+    imp = sorted(MD.forest_importance(res, res.numeric, cat) if res.model is not None else [], key=lambda x: (-x[1], x[0]))[:top]
     return spark.createDataFrame([(i + 1, f, v) for i, (f, v) in enumerate(imp)],
                                  "rank int, feature string, importance double")
 
@@ -159,6 +160,8 @@ def model_features(spark, base_dir):
     imputed with their means and categorical columns one-hot (non-zero entries only)."""
     df = model_table(spark, base_dir)
     num, cat = list(MD.CLINICAL_NUMERIC), list(MD.CLINICAL_LABELS)
+    known = df.agg(*MD.values(num)).first()
+    num = [c for c in num if known[f"_has_{c}"]]
     data = df.select("record_id", *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c)
                                     for c in num], *[F.col(c).cast("string").alias(c) for c in cat])
     stages, _ = MD.feature_stages(num, cat)
@@ -166,9 +169,8 @@ def model_features(spark, base_dir):
 
     fitted = Pipeline(stages=stages[:-1]).fit(data)
     out = fitted.transform(data)
-    parts = out.select("record_id", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"),
-                                                                  F.col(f"_imp_{c}").alias("value")) for c in num]))
-                       .alias("e")).select("record_id", "e.feature", "e.value")
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"_imp_{c}").alias("value")) for c in num])
+    parts = out.select("record_id", F.explode(pairs.cast("array<struct<feature:string,value:double>>")).alias("e")).select("record_id", "e.feature", "e.value")
     for c in cat:
         labels = [st for st in fitted.stages if getattr(st, "getOutputCol", lambda: "")() == f"_idx_{c}"][0].labels
         lab = F.array(*[F.lit(x) for x in labels])
@@ -180,6 +182,21 @@ def model_features(spark, base_dir):
     return parts
 
 
+def explained_predictions(spark, base_dir, out_dir: str | None = None):
+    """Every held-out prediction of the best models with what each feature contributed to it,
+    written as a table under ``out_dir`` (else a new folder in the checkpoint directory)."""
+    df = model_table(spark, base_dir)
+    out_dir = out_dir or scratch_path(spark, "explained-predictions")
+    sinks.write_parquet(EX.explained_predictions(df, MD.best_models(df, BEST_MODEL_TARGETS)), out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def permutation_importance(spark, base_dir):
+    """How far the held-out score of each best model falls when one feature's values are exchanged."""
+    df = model_table(spark, base_dir)
+    return EX.permutation_importance(df, MD.best_models(df, BEST_MODEL_TARGETS))
+
+
 def predict_open_cases(spark, base_dir, out_dir: str | None = None):
     """Predicted outcome and risk band of every current screening without a conclusive label,
     written as a table under ``out_dir`` (else a new folder in the checkpoint directory)."""

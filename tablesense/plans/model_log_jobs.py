@@ -194,5 +194,5 @@ def dataset_snapshot(spark: SparkSession, base_dir: str, snapshot_id: str | None
     snap = X.dataset_snapshot(current_screenings(read_table(spark, base_dir, "screenings")), sid)
     out_dir = out_dir or scratch_path(spark, "snapshots")
     sinks.write_partitions(snap, out_dir, ["snapshot_id"])
-    stored = spark.read.parquet(out_dir).where(F.col("snapshot_id") == sid)
+    stored = spark.read.schema(snap.schema).parquet(out_dir).where(F.col("snapshot_id") == sid)
     return stored.select("snapshot_id", *[c for c in snap.columns if c != "snapshot_id"])

@@ -42,7 +42,7 @@ def _write_sections(spark: SparkSession, sections: dict[str, DataFrame], out_dir
             sinks.write_partitions(df, path, parts)
         else:
             sinks.write_parquet(df, path)
-        out.append((name, spark.read.parquet(path).count(), path))
+        out.append((name, spark.read.schema(df.schema).parquet(path).count(), path))
     return spark.createDataFrame(out, SECTIONS_SCHEMA)
 
 

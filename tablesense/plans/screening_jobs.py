@@ -215,13 +215,14 @@ def type_coercion_report(spark, base_dir):
 
 def autofix_log(spark, base_dir, out_dir: str | None = None):
     """The action log of automatic cleaning: imputations, drops and duplicate removal. The
-    cleaned table is written under ``out_dir`` (else a new folder in the checkpoint directory)
-    and its final shape is logged."""
+    cleaned table is written under ``out_dir`` (else a new folder in the checkpoint directory),
+    if any column is left, and its final shape is logged."""
     from tablesense import sinks
     from tablesense.session import scratch_path
 
     result = C.autofix(coerced(spark, base_dir))
-    sinks.write_parquet(result.cleaned, out_dir or scratch_path(spark, "autofix-cleaned"))
+    if result.cleaned.columns:
+        sinks.write_parquet(result.cleaned, out_dir or scratch_path(spark, "autofix-cleaned"))
     return result.log
 
 

@@ -87,7 +87,7 @@ def _stage(batch: DataFrame, latest_path: str, sums_path: str, stage: str) -> No
         F.max_by(F.struct(*others), F.col("ingest_ts")).alias("_r")).select(
         "_bucket", "record_id", *[F.col(f"_r.{c}").alias(c) for c in others])
     sinks.write_parquet(merged, os.path.join(stage, "latest"), partition_by=["_bucket"])
-    new = spark.read.parquet(os.path.join(stage, "latest")).select(*cols)
+    new = spark.read.schema(merged.schema).parquet(os.path.join(stage, "latest")).select(*cols)
     # Records whose latest version changed: present on one side only, or different rows.
     changed_old = old.exceptAll(new)
     changed_new = new.exceptAll(old)
@@ -130,7 +130,7 @@ def read_kpis(spark: SparkSession, state_dir: str, sites: DataFrame) -> DataFram
     if not _exists(spark, sums_path):
         return spark.createDataFrame([], "site_id bigint, region string, day date, visits bigint, avg_glucose double, "
                                          "hyperglycemia_rate double, obesity_rate double")
-    s = spark.read.parquet(sums_path).where(F.col("visits") > 0)
+    s = spark.read.schema(SUMS_SCHEMA).parquet(sums_path).where(F.col("visits") > 0)
     return s.join(sites.select("site_id", "region"), "site_id", "left").select(
         "site_id", "region", "day", F.col("visits").cast("long"),
         F.try_divide(F.col("glucose_sum"), F.col("glucose_n").cast("double")).alias("avg_glucose"),
