@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablesense import sinks
 from tablesense.operators import clean as C
 from tablesense.operators import critic as CR
+from tablesense.operators import decisions as DE
 from tablesense.operators import export as X
 from tablesense.operators import kpi as K
 from tablesense.operators import memory as M
@@ -96,7 +97,7 @@ def clinical_decisions(spark, base_dir):
     runs, preds = _runs(spark, base_dir), _preds(spark, base_dir)
     critic = CR.self_critic_by_run(runs, preds, cleaned_screenings(spark, base_dir))
     kpis = K.global_kpis(C.coerce_types(read_table(spark, base_dir, "screenings"))[0])
-    return CR.clinical_decisions(runs, critic, kpis)
+    return DE.clinical_decisions(preds, critic, kpis)
 
 
 def smoothed_confidence(spark, base_dir):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tablesense import sinks
 from tablesense.operators import clean as C
 from tablesense.operators import critic as CR
+from tablesense.operators import decisions as DE
 from tablesense.operators import export as X
 from tablesense.operators import kpi as K
 from tablesense.operators import memory as M
@@ -89,7 +90,7 @@ def full_analysis_report(spark: SparkSession, base_dir: str, out_dir: str | None
         "scenarios": PP.scenario_analysis(runs, preds, recs),
         "impact": PP.impact_estimate(runs, preds, critic),
         "critic": critic,
-        "decisions": CR.clinical_decisions(runs, critic, kpis),
+        "decisions": DE.clinical_decisions(preds, critic, kpis),
         "smoothed_confidence": M.smoothed_confidence(runs),
         "drift": M.memory_update_drift(current, memory).withColumn("run_stamp", F.lit(stamp)),
         "export_predictions": X.flat_predictions(runs, preds),
@@ -126,7 +127,7 @@ def report_sections_write(spark: SparkSession, base_dir: str, out_dir: str | Non
         "predictions": X.report_join(X.flat_predictions(runs, preds), recs),
         "recommendations": recs,
         "insights": per_run(K.insight_report(raw)),
-        "governance": critic.join(CR.clinical_decisions(runs, critic, K.global_kpis(coerced)), "run_id", "left"),
+        "governance": critic.join(DE.clinical_decisions(preds, critic, K.global_kpis(coerced)), "run_id", "left"),
         "summary": X.run_summary(runs),
     }
     return _write_sections(spark, sections, out_dir, {name: ["run_id"] for name in sections})
