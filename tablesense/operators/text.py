@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesense.functions.exprs import clean_letters, is_string_type, lit_str, q, tokens
-from tablesense.session import ensure_checkpoint_dir
 
 
 def blank_text_columns(df: DataFrame) -> DataFrame:
@@ -38,27 +37,32 @@ def long_texts(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(q(key), f"stack({len(columns)}, {args}) AS (column_name, text)")
 
 
-def term_counts(texts: DataFrame, key: str, tokenize=tokens) -> DataFrame:
-    """Term frequency per (key, column, term)."""
-    exploded = texts.select(key, "column_name", F.explode(tokenize(F.col("text"))).alias("term"))
-    return exploded.groupBy(key, "column_name", "term").agg(F.count(F.lit(1)).alias("tf"))
+def vocabulary(texts: DataFrame, k: int, tokenize=tokens, without: Sequence[str] = ()) -> DataFrame:
+    """Top-k terms per column by total count, ties by term: (column_name, rank, term, corpus_count, doc_freq).
 
-
-def vocabulary(tf: DataFrame, k: int) -> DataFrame:
-    """Top-k terms per column by total count, ties by term: (column_name, rank, term, corpus_count, doc_freq)."""
-    totals = tf.groupBy("column_name", "term").agg(F.sum("tf").alias("corpus_count"),
-                                                   F.count(F.lit(1)).alias("doc_freq"))
+    Terms in ``without`` don't count.
+    A text's terms are put in order within its row, where the first of equal ones stands for
+    the document. So each task sends one row per different term, not one per record and term.
+    """
+    ordered = texts.select("column_name", F.array_sort(tokenize(F.col("text"))).alias("terms"))
+    each = F.transform("terms", lambda t, i: F.struct(t.alias("term"), (~t.eqNullSafe(F.get("terms", i - 1))).alias("first")))
+    totals = ordered.select("column_name", F.inline(each)).where(~F.col("term").isin(*without)).groupBy("column_name", "term").agg(
+        F.count(F.lit(1)).alias("corpus_count"), F.count_if("first").alias("doc_freq"))
     w = Window.partitionBy("column_name").orderBy(F.col("corpus_count").desc(), F.col("term"))
     return totals.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "column_name", F.col("rank").cast("int"), "term", F.col("corpus_count").cast("long"),
         F.col("doc_freq").cast("long"))
 
 
-def tfidf_weights(tf: DataFrame, vocab: DataFrame, n_docs: DataFrame, key: str) -> DataFrame:
-    """Smooth idf ln((1+n)/(1+df)) + 1, tf*idf, L2-normalised per (key, column) over the vocabulary."""
+def tfidf_weights(texts: DataFrame, vocab: DataFrame, n_docs: DataFrame, key: str, tokenize=tokens) -> DataFrame:
+    """Smooth idf ln((1+n)/(1+df)) + 1, tf*idf, L2-normalised per (key, column) over the vocabulary.
+
+    Only terms of the vocabulary leave their task, and they are shuffled once.
+    """
     v = F.broadcast(vocab.select("column_name", "term", "doc_freq").crossJoin(n_docs))
-    j = tf.join(v, ["column_name", "term"])
-    w = j.withColumn("_w", F.col("tf") * (F.log((1.0 + F.col("_n")) / (1.0 + F.col("doc_freq"))) + 1.0))
+    found = texts.select(key, "column_name", F.explode(tokenize(F.col("text"))).alias("term")).join(v, ["column_name", "term"])
+    tf = found.repartition(q(key), "column_name").groupBy(key, "column_name", "term", "doc_freq", "_n").agg(F.count(F.lit(1)).alias("tf"))
+    w = tf.withColumn("_w", F.col("tf") * (F.log((1.0 + F.col("_n")) / (1.0 + F.col("doc_freq"))) + 1.0))
     norm = Window.partitionBy(key, "column_name")
     w = w.withColumn("_norm", F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(norm)))
     return w.select(key, "column_name", "term", (F.col("_w") / F.col("_norm")).alias("weight")).where(
@@ -71,21 +75,12 @@ def non_blank_text_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[s
             and not blank.get(f.name, True)]
 
 
-def column_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 50,
-                 materialize: bool = False) -> tuple[DataFrame, DataFrame]:
-    """(vocabulary, weights) of per-column TF-IDF with a top-k vocabulary per column.
-
-    The term counts feed both the vocabulary and the weights; with ``materialize`` they are
-    written once to the checkpoint folder instead of being tokenised and shuffled twice.
-    """
+def column_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 50) -> tuple[DataFrame, DataFrame]:
+    """(vocabulary, weights) of per-column TF-IDF with a top-k vocabulary per column."""
     texts = long_texts(df, key, columns)
-    tf = term_counts(texts, key)
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        tf = tf.checkpoint(eager=True)
-    vocab = vocabulary(tf, k)
+    vocab = vocabulary(texts, k)
     n_docs = df.agg(F.count(F.lit(1)).alias("_n"))
-    weights = tfidf_weights(tf, vocab, n_docs, key).withColumn(
+    weights = tfidf_weights(texts, vocab, n_docs, key).withColumn(
         "feature", F.concat(F.col("column_name"), F.lit("_"), F.col("term")))
     return vocab, weights.select(key, "column_name", "term", "feature", "weight")
 
@@ -101,19 +96,11 @@ def cleaned_tokens(c):
                       F.array().cast("array<string>"))
 
 
-def cleaned_corpus_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 1000,
-                         materialize: bool = False) -> DataFrame:
+def cleaned_corpus_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 1000) -> DataFrame:
     """TF-IDF over all text columns of a record joined by spaces, cleaned, without English stop
     words, with the k most frequent terms: ``(key, term, weight)``."""
-    spark = df.sparkSession
     joined = df.select(q(key), F.concat_ws(" ", *[F.coalesce(F.col(q(c)), F.lit("")) for c in columns]).alias("text"))
     texts = joined.withColumn("column_name", F.lit("all"))
-    tf = term_counts(texts, key, cleaned_tokens)
-    stops = spark.createDataFrame([(w,) for w in english_stop_words()], "term string")
-    tf = tf.join(F.broadcast(stops), "term", "left_anti")
-    if materialize:
-        ensure_checkpoint_dir(spark)
-        tf = tf.checkpoint(eager=True)
-    vocab = vocabulary(tf, k)
+    vocab = vocabulary(texts, k, cleaned_tokens, english_stop_words())
     n_docs = df.agg(F.count(F.lit(1)).alias("_n"))
-    return tfidf_weights(tf, vocab, n_docs, key).select(key, "term", "weight")
+    return tfidf_weights(texts, vocab, n_docs, key, cleaned_tokens).select(key, "term", "weight")
