@@ -22,13 +22,13 @@ def _labels(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes documents with a toxicity of 0.5 or more."""
+    """Removes documents with a toxicity of 0.5 or more. Null and empty texts stay; repeated rows share a verdict."""
     lexicon = learn_lexicon(docs, _labels(spark, sf_dir))
     return docs.where(toxic_score(lexicon, F.col("text")) < 0.5)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes documents with a quality below 0.3."""
+    """Removes documents with a quality below 0.3. Null texts are judged as empty ones; repeated rows share a verdict."""
     model = learn_quality(docs, _labels(spark, sf_dir))
     return docs.where(quality_score(model, F.col("text")) >= 0.3)
 
@@ -46,13 +46,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces personal data in the texts by its kind."""
+    """Replaces personal data in the texts by its kind. Null and empty texts and all other columns stay as they are."""
     clean = redacted(docs, personal_data(docs))
     return clean.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the texts into training sequences."""
+    """Packs the texts into training sequences. Null and empty texts have no piece; repeated rows are packed each."""
     return pack(docs)
 
 

@@ -62,7 +62,7 @@ def common_lines(lines: DataFrame, min_docs: int, min_share: float) -> DataFrame
     taken for boilerplate because it was copied often. All different texts count.
     """
     seen = lines.select("host", "hash", "text_id").distinct().groupBy("host", "hash").agg(F.count("*").alias("docs"))
-    sizes = lines.groupBy("host").agg(F.approx_count_distinct("text_id").alias("size"))
+    sizes = lines.select("host", "text_id").distinct().groupBy("host").agg(F.count("*").alias("size"))
     return seen.where(F.col("docs") > min_docs).join(sizes, "host").where(F.col("docs") > F.col("size") * min_share) \
         .select("host", "hash")
 

@@ -42,7 +42,7 @@ def mentions(docs: DataFrame) -> DataFrame:
     """Every match of a form, and every other word with a digit (kind ``other``).
 
     Returns ``row_id, kind, start, end, found`` and ``before`` and ``after``, the two words on
-    either side in lower case. ``docs`` has ``row_id, text``. The text between matches gives
+    either side in lower case; two words of more than 64 characters are no context. ``docs`` has ``row_id, text``. The text between matches gives
     the positions: they are running sums of its lengths, one small row for each match.
     """
     text = F.col("text")

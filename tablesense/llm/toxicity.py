@@ -133,7 +133,9 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = 12_000, min_do
 
     From ``most`` labelled rows of the training folds, copies counted once: a word or stem is kept if at least ``min_docs``
     toxic texts hold it and its odds there are ``min_odds`` times those of other texts; its
-    weight is the logarithm of that ratio. Words that a kept stem covers are left to it. The scale is a logistic fit to the same rows.
+    weight is the logarithm of that ratio. As each also needs a 150th of the toxic texts, the
+    lexicon stays small. Words that a kept stem covers are left to it. The scale is a logistic
+    fit to the same rows.
     """
     sample = training_sample(docs, labels, "toxic", most).dropDuplicates(["text", "label"])
 
@@ -154,7 +156,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = 12_000, min_do
     odds = (F.col("t") + 0.1) / (bad + 0.2) / ((F.col("n") - F.col("t") + 0.1) / (good + 0.2))
     rows = sample.mapInArrow(words, "word string, toxic int").groupBy("word") \
         .agg(F.sum("toxic").alias("t"), F.count("*").alias("n")).where(F.col("t") >= max(min_docs, bad / 150)) \
-        .where(odds >= min_odds).select("word", F.log(odds).alias("w")).orderBy(F.desc(F.col("w") * F.sqrt("t")), "word").limit(2000).collect()
+        .where(odds >= min_odds).select("word", F.log(odds).alias("w")).collect()
     found = {r["word"]: float(r["w"]) for r in rows}
     lexicon = Lexicon({w: v for w, v in found.items()
                        if not any(w[:k] + "*" in found for k in STEM_LENGTHS if k < len(w.rstrip("*")))})
