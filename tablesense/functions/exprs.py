@@ -146,6 +146,13 @@ def md5_split(key: Column, test_below: str = "33") -> Column:
     return F.when(F.substring(h, 1, 2) < F.lit(test_below), F.lit("test")).otherwise(F.lit("train"))
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """128 bits that are equal for equal rows: null equals null, NaN equals NaN, 0.0 equals -0.0."""
+    # The hash passes over nulls, so which columns are null is hashed too.
+    parts = [part for c in df.columns for part in (F.col(q(c)), F.col(q(c)).isNull())]
+    return F.struct(F.xxhash64(F.lit(0), *parts).alias("a"), F.xxhash64(F.lit(1), *reversed(parts)).alias("b"))
+
+
 # Characters not allowed in file names on common systems; they and spaces become '_'.
 UNSAFE_FILE_NAME_CHARS = r'[<>:"/\\|?*]'
 

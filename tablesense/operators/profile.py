@@ -20,13 +20,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesense.functions.comoments import correlation, pair_moments
 from tablesense.functions.exprs import (
     FLOAT_TYPES,
     clean_nan,
     is_numeric_type,
     is_string_type,
     lit_str,
-    nan_to_null,
+    numeric_columns,
     q,
 )
 from tablesense.functions.quantiles import exact_quantiles
@@ -268,35 +269,23 @@ def missing_rank(df: DataFrame, k: int = 15) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(F.col("rank").cast("int"), "column_name", "missing_pct")
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None, pairs_per_pass: int = 15) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns, diagonal included.
 
     Pairwise deletion: each pair uses the rows where both values are present. Zero
-    variance or fewer than two rows give null. Pairs are aggregated in chunks of
-    ``pairs_per_pass`` (one narrow aggregate each, unioned) so every aggregate stays within
-    whole-stage codegen; each chunk is one scan with a partial/final aggregate.
+    variance or fewer than two rows give null. All pairs come from one scan.
     """
-    clean = clean_nan(df)
-    cols = list(columns) if columns is not None else [f.name for f in clean.schema.fields
-                                                      if is_numeric_type(f.dataType)]
-    upper = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
-    parts = []
-    for k in range(0, len(upper), pairs_per_pass):
-        chunk = upper[k:k + pairs_per_pass]
-        wide = clean.agg(*[F.corr(F.col(q(a)).cast("double"), F.col(q(b)).cast("double")).alias(f"_c{n}")
-                           for n, (a, b) in enumerate(chunk)])
-        stacked = []
-        for n, (a, b) in enumerate(chunk):
-            stacked.append(f"{lit_str(a)}, {lit_str(b)}, _c{n}")
-            if a != b:
-                stacked.append(f"{lit_str(b)}, {lit_str(a)}, _c{n}")
-        parts.append(wide.selectExpr(f"stack({len(stacked)}, {', '.join(stacked)}) AS (col_a, col_b, corr)"))
-    if not parts:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, corr double")
-    long = parts[0]
-    for p in parts[1:]:
-        long = long.unionByName(p)
-    return long.select("col_a", "col_b", nan_to_null(F.col("corr")).alias("corr"))
+    cols = list(columns) if columns is not None else numeric_columns(df)
+    spark = df.sparkSession
+    if not cols:
+        return spark.createDataFrame([], "col_a string, col_b string, corr double")
+    moments = pair_moments(df, cols)
+    found = moments.select("a", "b", correlation().alias("corr"))
+    both = found.unionByName(found.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b"), "corr"))
+    # One row per pair of columns, those without a common row included.
+    names = spark.createDataFrame([(i, j, x, y) for i, x in enumerate(cols) for j, y in enumerate(cols)],
+                                  "a int, b int, col_a string, col_b string")
+    return names.join(both, ["a", "b"], "left").select("col_a", "col_b", "corr")
 
 
 BIOMARKER_KEYS = ("glucose", "bmi", "bloodpressure", "age", "insulin")

@@ -3,26 +3,48 @@ IQR outliers, high cardinality, numbers stored as text, the numbered issue list
 the quality / health scores.
 
 Every check reads the shared ``column_stats`` rows or one extra aggregate, and takes
-``by`` for a per-group report (per site, per chunk). Counting duplicates groups on all
-columns, which Spark pre-aggregates on the map side before the one shuffle.
+``by`` for a per-group report (per site, per chunk). Duplicates are counted by fingerprints
+of 128 bits, which Spark pre-aggregates on the map side before the one shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablesense.functions.exprs import clean_nan, is_number_text, is_numeric_type, is_string_type, lit_str, q
+from tablesense.functions.exprs import (
+    clean_nan,
+    is_number_text,
+    is_numeric_type,
+    is_string_type,
+    lit_str,
+    q,
+    row_fingerprint,
+)
 from tablesense.operators.profile import column_stats, long_values
+from tablesense.session import stored
 
 
-def row_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """rows and distinct rows (null equals null, NaN equals NaN) per group."""
-    by = list(by)
-    distinct = df.groupBy(*[q(c) for c in df.columns]).count()
-    return distinct.groupBy(*by).agg(F.sum("count").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+def row_counts(df: DataFrame, by: Sequence[str] = (),
+               fingerprint: Callable[[DataFrame], Column] = row_fingerprint) -> DataFrame:
+    """rows and distinct rows (null equals null, NaN equals NaN) per group.
+
+    Fingerprints are shuffled in place of rows. Only rows whose fingerprint repeats are compared
+    as a whole, so different rows with one fingerprint are still told apart.
+    """
+    by = [q(c) for c in by]
+    marked = df.withColumn("_print", F.struct(*by, fingerprint(df).alias("print")))
+    # Stored, so that Spark knows the size and broadcasts the fingerprints only while they're few.
+    repeated = stored(marked.groupBy("_print").count().where("count > 1"), "repeated-fingerprints")
+    compared = marked.join(repeated, "_print", "semi").groupBy(*[q(c) for c in df.columns]).count()
+    every = df.groupBy(*by).count()
+    # All rows, less those with a repeated fingerprint, plus the different rows among these.
+    counts = every.select(*by, F.col("count").alias("rows"), F.col("count").alias("distinct_rows")).union(
+        repeated.select(*[f"_print.{c}" for c in by], F.lit(0), -F.col("count"))).union(
+        compared.select(*by, F.lit(0), F.lit(1)))
+    return counts.groupBy(*by).agg(F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"))
 
 
 def missing_values(stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
