@@ -320,14 +320,42 @@ def patient_trends(spark, base_dir):
     """How glucose and BMI of every returning patient changed between visits."""
     from tablesense.operators.patients import patient_trends as trends
 
-    return trends(C.coerce_types(_stored_current(spark, base_dir))[0])
+    return trends(C.coerce_types(_stored_current(spark, base_dir, "glucose", "bmi"))[0])
 
 
-def _stored_current(spark, base_dir):
-    """The columns that visits are followed by, of the current table, stored once."""
+def patient_register(spark, base_dir, out_dir: str | None = None):
+    """The latest known measures, diagnosis and exceeded thresholds of every patient, also written
+    under ``out_dir`` (else a new folder in the checkpoint directory)."""
+    from tablesense.operators.patients import patient_register as register
+
+    visits = _stored_current(spark, base_dir, "glucose", "bmi", "bloodpressure", "age", "insulin", "diabetes_status")
+    return _written(register(C.coerce_types(visits)[0]), out_dir, "patient-register")
+
+
+def visit_inconsistencies(spark, base_dir, out_dir: str | None = None):
+    """Visits that contradict the table of sites, their own arrival or another diagnosis, also written
+    under ``out_dir`` (else a new folder in the checkpoint directory)."""
+    from tablesense.operators.patients import visit_inconsistencies as contradicting
+
+    visits = C.coerce_types(_stored_current(spark, base_dir, "site_id", "diabetes_status"))[0]
+    return _written(contradicting(visits, read_table(spark, base_dir, "sites")), out_dir, "visit-inconsistencies")
+
+
+def _written(df, out_dir, name):
+    """Replaces the table stored under ``out_dir`` and returns it as read back."""
+    from tablesense import sinks
+    from tablesense.session import scratch_path
+
+    path = out_dir or scratch_path(df.sparkSession, name)
+    sinks.replace_table(df, path)
+    return sinks.read_current(df.sparkSession, path)
+
+
+def _stored_current(spark, base_dir, *columns):
+    """The given columns of the current table, and those that tell visits apart, stored once."""
     from tablesense.session import stored
 
-    rows = screenings(spark, base_dir).select("record_id", "patient_id", "visit_date", "ingest_ts", "glucose", "bmi")
+    rows = screenings(spark, base_dir).select("record_id", "patient_id", "visit_date", "ingest_ts", *columns)
     return stored(_current(rows), "visits")
 
 

@@ -502,3 +502,38 @@ SELECT patient_id, visits, first_visit, last_visit, gs[1] AS first_glucose, gs[-
     WHEN gs[1] > 140 AND gs[-1] <= 140 THEN 'improved' ELSE 'unchanged' END END AS trend
 FROM p
 """
+
+_LABEL = """CASE WHEN lower(trim(diabetes_status, ' \t\r\n')) IN ('1', 'yes', 'positive', 'diabetes', 'diabetic', 'sick')
+    THEN 'positive' WHEN lower(trim(diabetes_status, ' \t\r\n')) IN
+    ('0', 'no', 'negative', 'non-diabetic', 'nondiabetic', 'healthy') THEN 'negative' END"""
+
+
+def _last(value: str) -> str:
+    return f"(list({value} ORDER BY day NULLS FIRST, record_id) FILTER ({value} IS NOT NULL))[-1]"
+
+
+PATIENT_REGISTER_SQL = f"""
+WITH c AS (SELECT patient_id, record_id, {_DATE} AS day, {_B} AS b, {_AGE} AS a, {_LABEL} AS label,
+    CASE WHEN isnan(glucose) OR glucose IN (0, 999) THEN NULL ELSE glucose END AS g,
+    CASE WHEN NOT isnan(bloodpressure) THEN bloodpressure END AS p, CASE WHEN NOT isnan(insulin) THEN insulin END AS i
+  FROM ({CURRENT_SCREENINGS_SQL}) WHERE patient_id <> 2999999999999),
+r AS (SELECT patient_id, count(*)::BIGINT AS visits, max(day)::DATE AS last_visit, {_last("g")} AS glucose,
+    {_last("b")} AS bmi, {_last("p")} AS bloodpressure, {_last("a")} AS age, {_last("i")} AS insulin,
+    {_last("label")} AS diagnosis FROM c GROUP BY patient_id)
+SELECT *, list_filter([CASE WHEN glucose > 140 THEN 'glucose' END, CASE WHEN bmi > 30 THEN 'bmi' END,
+  CASE WHEN bloodpressure > 140 THEN 'bloodpressure' END, CASE WHEN age > 50 THEN 'age' END], lambda x: x IS NOT NULL) AS risks
+FROM r
+"""
+
+VISIT_INCONSISTENCIES_SQL = f"""
+WITH c AS (SELECT record_id, patient_id, site_id, ({_DATE})::DATE AS visit_day, ingest_ts::DATE AS arrival,
+    {_LABEL} AS label FROM ({CURRENT_SCREENINGS_SQL})),
+f AS (
+  SELECT record_id, 'unknown_site' AS reason FROM c WHERE site_id NOT IN (SELECT site_id FROM sites)
+  UNION ALL SELECT record_id, 'site_closed' FROM c JOIN sites USING (site_id)
+    WHERE visit_day < opened_ts::DATE OR visit_day > closed_ts::DATE
+  UNION ALL SELECT record_id, 'arrived_early' FROM c WHERE visit_day > arrival
+  UNION ALL SELECT DISTINCT a.record_id, 'opposite_labels' FROM c a JOIN c b USING (patient_id, visit_day)
+    WHERE a.label <> b.label AND patient_id <> 2999999999999)
+SELECT record_id, reason, patient_id, site_id, visit_day FROM f JOIN c USING (record_id)
+"""
