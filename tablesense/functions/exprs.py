@@ -81,6 +81,12 @@ def text_to_number(c: Column) -> Column:
     return F.when(is_number_text(c), trimmed.try_cast("double"))
 
 
+def number_text(c: Column) -> Column:
+    """A double as its shortest decimal, never with an exponent: 0.0001, not 1.0E-4."""
+    text = c.cast("string")
+    return F.when(text.contains("E"), F.call_function("format_number", c, F.lit("0.0" + "#" * 339))).otherwise(text)
+
+
 def parse_visit_date(c: Column) -> Column:
     """Timestamp (without zone) of a date typed in one of ``DATE_FORMATS``; else null."""
     trimmed = F.trim(c)

@@ -10,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tablesense import sinks
+from tablesense.functions.exprs import number_text
 from tablesense.functions.ordering import row_positions, trailing_mean, with_previous
 from tablesense.operators import clean as C
 from tablesense.operators import profile as P
@@ -151,6 +152,14 @@ def test_recommendation_bands(spark):
     assert got[(2, "t", None)][0] == "Unknown" and got[(3, "t", None)][0] == "Unknown"
 
 
+def test_numbers_are_written_without_exponent(spark):
+    shown = {1e-4: "0.0001", -1.2345678901234e-5: "-0.000012345678901234", 12345678.9: "12345678.9", 0.25: "0.25",
+             3e7: "30000000.0", 0.0: "0.0", 2.0: "2.0", float("inf"): "Infinity"}
+    df = spark.createDataFrame([(x,) for x in [*shown, None, float("nan")]], "x double")
+    got = [r[0] for r in df.select(number_text(F.col("x"))).collect()]
+    assert got == [*shown.values(), None, "NaN"]
+
+
 def test_hash_split_is_md5_of_decimal_key(spark):
     keys = [0, 7, 123456789012, 7000000000003]
     got = {r["record_id"]: r["split"] for r in hash_split(spark.createDataFrame([(k,) for k in keys],
