@@ -27,12 +27,16 @@ from pyspark.sql import functions as F
 from tablesense import sinks
 from tablesense.functions.exprs import above, nan_to_null, parse_visit_date, share_all_rows
 from tablesense.session import ensure_checkpoint_dir, scratch_path
-from tablesense.sources.tables import SCREENING_COLUMNS, SCREENING_SCHEMA
+from tablesense.sources.files import arriving_files
+from tablesense.sources.tables import SCREENING_SCHEMA
 
 BUCKETS = 64
 KEY_BUCKETS = 64
 SUMS_SCHEMA = "_kb int, site_id bigint, day date, visits long, glucose_sum double, glucose_n long, hyper_n long, " \
               "obese_n long"
+SUMS = ("visits", "glucose_sum", "glucose_n", "hyper_n", "obese_n")
+#: What the KPIs need of a screening. Nothing else is read or stored.
+KEPT_COLUMNS = ["record_id", "site_id", "visit_date", "ingest_ts", "glucose", "bmi"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -76,32 +80,30 @@ def _key_bucket():
 
 def _stage(batch: DataFrame, latest_path: str, sums_path: str, stage: str) -> None:
     spark = batch.sparkSession
-    b = batch.select(*SCREENING_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64("record_id"), F.lit(BUCKETS))
-                                                    .cast("int"))
+    b = batch.select(*KEPT_COLUMNS).withColumn("_bucket", F.pmod(F.xxhash64("record_id"), F.lit(BUCKETS)).cast("int"))
     touched = [r[0] for r in b.select("_bucket").distinct().collect()]          # at most BUCKETS numbers
-    cols = [*SCREENING_COLUMNS, "_bucket"]
-    old = spark.read.parquet(latest_path).where(F.col("_bucket").isin(touched)).select(*cols) \
-        if _exists(spark, latest_path) else spark.createDataFrame([], b.schema).select(*cols)
-    others = [c for c in SCREENING_COLUMNS if c != "record_id"]
-    merged = old.unionByName(b).groupBy("_bucket", "record_id").agg(
-        F.max_by(F.struct(*others), F.col("ingest_ts")).alias("_r")).select(
-        "_bucket", "record_id", *[F.col(f"_r.{c}").alias(c) for c in others])
-    sinks.write_parquet(merged, os.path.join(stage, "latest"), partition_by=["_bucket"])
-    new = spark.read.schema(merged.schema).parquet(os.path.join(stage, "latest")).select(*cols)
-    # Records whose latest version changed: present on one side only, or different rows.
-    changed_old = old.exceptAll(new)
-    changed_new = new.exceptAll(old)
-    delta = _contributions(changed_new, 1).unionByName(_contributions(changed_old, -1)).groupBy("site_id", "day").agg(
-        *[F.sum(c).alias(c) for c in ("visits", "glucose_sum", "glucose_n", "hyper_n", "obese_n")]).withColumn(
-        "_kb", _key_bucket())
-    keys = [r[0] for r in delta.select("_kb").distinct().collect()]             # at most KEY_BUCKETS numbers
+    stored = sinks.read_stored(spark, latest_path)
+    old = stored.where(F.col("_bucket").isin(touched)).select(*b.columns) if stored is not None else b.limit(0)
+    others = [c for c in KEPT_COLUMNS if c != "record_id"]
+    version = F.struct(*others)
+    # One row per record: its latest version, and the one that counted before this batch.
+    merged = old.withColumn("_old", F.lit(True)).unionByName(b.withColumn("_old", F.lit(False))) \
+        .groupBy("_bucket", "record_id").agg(F.max_by(version, F.col("ingest_ts")).alias("_r"),
+                                             F.first(F.when(F.col("_old"), version), ignorenulls=True).alias("_before")) \
+        .select("_bucket", "record_id", *[F.col(f"_r.{c}").alias(c) for c in others], "_before")
+    # Each bucket is gathered in one task, which writes it as one file.
+    sinks.write_parquet(merged.repartition("_bucket"), os.path.join(stage, "latest"), partition_by=["_bucket"])
+    changed = spark.read.schema(merged.schema).parquet(os.path.join(stage, "latest")).where(~F.col("_before").eqNullSafe(version))
+    delta = _contributions(changed, 1).unionByName(_contributions(changed.where("_before is not null").select("_before.*"), -1)) \
+        .groupBy("site_id", "day").agg(*[F.sum(c).alias(c) for c in SUMS]).withColumn("_kb", _key_bucket())
     known = sinks.read_stored(spark, sums_path)
-    current = known.where(F.col("_kb").isin(keys)) if known is not None else spark.createDataFrame([], SUMS_SCHEMA)
-    sums = current.unionByName(delta).groupBy("_kb", "site_id", "day").agg(
-        *[F.sum(c).alias(c) for c in ("visits", "glucose_sum", "glucose_n", "hyper_n", "obese_n")])
+    if known is not None:
+        keys = [r[0] for r in delta.select("_kb").distinct().collect()]         # at most KEY_BUCKETS numbers
+        delta = known.where(F.col("_kb").isin(keys)).unionByName(delta)
+    sums = delta.groupBy("_kb", "site_id", "day").agg(*[F.sum(c).alias(c) for c in SUMS])
     # Groups whose visits fell to zero keep a row, so every touched key bucket is present in
     # the staged data and replaces its live partition; readers skip zero-visit rows.
-    sinks.write_parquet(sums, os.path.join(stage, "sums"), partition_by=["_kb"])
+    sinks.write_parquet(sums.repartition("_kb"), os.path.join(stage, "sums"), partition_by=["_kb"])
 
 
 def _apply(spark: SparkSession, latest_path: str, sums_path: str, stage: str) -> None:
@@ -109,7 +111,7 @@ def _apply(spark: SparkSession, latest_path: str, sums_path: str, stage: str) ->
     for name, path, key in (("latest", latest_path, "_bucket"), ("sums", sums_path, "_kb")):
         staged = sinks.read_stored(spark, os.path.join(stage, name))
         if staged is not None:
-            sinks.write_partitions(staged, path, [key])
+            sinks.write_partitions(staged.drop("_before"), path, [key])
 
 
 def process_batch(batch: DataFrame, batch_id: int, state_dir: str) -> None:
@@ -140,13 +142,14 @@ def read_kpis(spark: SparkSession, state_dir: str, sites: DataFrame) -> DataFram
 
 def stream_site_daily_kpis(spark: SparkSession, source_dir: str, sites: DataFrame, state_dir: str | None = None,
                            checkpoint_dir: str | None = None, file_pattern: str = "screenings*.parquet",
-                           files_per_batch: int = 1) -> DataFrame:
-    """Run the stream over the screening files in ``source_dir``; return the KPI table."""
+                           files_per_batch: int | None = 1) -> DataFrame:
+    """Run the stream over the screening files in ``source_dir``; return the KPI table.
+
+    Without ``files_per_batch``, one batch takes all files that have arrived."""
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or scratch_path(spark, "site-kpi-state")
     checkpoint_dir = checkpoint_dir or os.path.join(state_dir, "_stream_checkpoint")
-    stream = (spark.readStream.schema(SCREENING_SCHEMA).option("pathGlobFilter", file_pattern)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source_dir))
+    stream = arriving_files(spark, source_dir, SCREENING_SCHEMA, file_pattern, files_per_batch).select(*KEPT_COLUMNS)
     query = (stream.writeStream.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True)
              .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, state_dir)).start())
     query.awaitTermination()
