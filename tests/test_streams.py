@@ -110,3 +110,17 @@ def test_streams_survive_batches_that_change_nothing(spark, sf001):
     state = tempfile.mkdtemp(prefix="tablesense-stream-")
     out = stream_intake_upsert(spark, lines_src, read_table(spark, base, "screenings"), state, file_pattern="intake_part*.parquet")
     assert out.count() >= current_screenings(read_table(spark, base, "screenings")).count()
+
+
+@pytest.mark.parametrize("job, table, store", [("stream_site_daily_kpis", "screenings", "latest"), ("stream_intake_upsert", "intake_lines", "current"),
+                                               ("stream_quarantine_counts", "intake_lines", None)])
+def test_all_files_that_have_arrived_make_one_batch(spark, sf001, job, table, store):
+    """However many files wait, the state is merged once, and each of its partitions is one file."""
+    base = _small(sf001)
+    copy, state = (tempfile.mkdtemp(prefix="tablesense-waiting-") for _ in range(2))
+    for name in ("screenings", "sites", "intake_lines"):
+        read_table(spark, base, name).repartition(3 if name == table else 1).write.parquet(os.path.join(copy, f"{name}.parquet"))
+    assert getattr(stream_jobs, job)(spark, copy, state).count() > 0
+    assert [f for f in os.listdir(os.path.join(state, "_stream_checkpoint", "commits")) if not f.startswith(".")] == ["0"]
+    for folder, _, files in os.walk(os.path.join(state, store)) if store else ():
+        assert len([f for f in files if f.endswith(".parquet")]) <= 1, folder
