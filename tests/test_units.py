@@ -204,6 +204,21 @@ def test_exact_quantiles_bucketed_path_matches_numpy(spark):
         assert np.allclose(got[g], expect, rtol=0, atol=1e-9), (g, got[g], expect)
 
 
+def test_exact_quantiles_count_equal_values_before_ordering(spark, monkeypatch):
+    """A value that fills most of a column is one row of the table from which ranks are drawn."""
+    import numpy as np
+
+    from tablesense.functions import quantiles
+
+    seen, keep = [], getattr(quantiles, "stored", None)
+    monkeypatch.setattr(quantiles, "stored", lambda df, name: seen.append(keep(df, name)) or seen[-1], raising=False)
+    vals = [5.0] * 3000 + [float(i % 400) - 50 for i in range(1500)]
+    df = spark.createDataFrame([("a", v) for v in vals], "g string, x double")
+    got = quantiles.exact_quantiles(df, ["g"], "x", [0.1, 0.25, 0.9, 0.999], direct_limit=500, rows_per_bucket=60).first()
+    assert np.allclose(got[1:], np.percentile(vals, [10, 25, 90, 99.9]))
+    assert [t.count() for t in seen] == [400]
+
+
 def test_snapshot_rerun_replaces_its_partition(spark, sf001):
     from tablesense.plans import model_log_jobs as L
 
