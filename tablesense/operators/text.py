@@ -54,14 +54,17 @@ def vocabulary(texts: DataFrame, k: int, tokenize=tokens, without: Sequence[str]
         F.col("doc_freq").cast("long"))
 
 
-def tfidf_weights(texts: DataFrame, vocab: DataFrame, n_docs: DataFrame, key: str, tokenize=tokens) -> DataFrame:
+def tfidf_weights(texts: DataFrame, vocab: DataFrame, n_docs: int, key: str, tokenize=tokens,
+                  docs_per_task: int = 50_000) -> DataFrame:
     """Smooth idf ln((1+n)/(1+df)) + 1, tf*idf, L2-normalised per (key, column) over the vocabulary.
 
-    Only terms of the vocabulary leave their task, and they are shuffled once.
+    Only terms of the vocabulary leave their task, and they are shuffled once. The number of
+    tasks grows with the documents, so the memory of one doesn't.
     """
-    v = F.broadcast(vocab.select("column_name", "term", "doc_freq").crossJoin(n_docs))
+    tasks = max(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_docs // docs_per_task)
+    v = F.broadcast(vocab.select("column_name", "term", "doc_freq", F.lit(n_docs).alias("_n")))
     found = texts.select(key, "column_name", F.explode(tokenize(F.col("text"))).alias("term")).join(v, ["column_name", "term"])
-    tf = found.repartition(q(key), "column_name").groupBy(key, "column_name", "term", "doc_freq", "_n").agg(F.count(F.lit(1)).alias("tf"))
+    tf = found.repartition(tasks, q(key), "column_name").groupBy(key, "column_name", "term", "doc_freq", "_n").agg(F.count(F.lit(1)).alias("tf"))
     w = tf.withColumn("_w", F.col("tf") * (F.log((1.0 + F.col("_n")) / (1.0 + F.col("doc_freq"))) + 1.0))
     norm = Window.partitionBy(key, "column_name")
     w = w.withColumn("_norm", F.sqrt(F.sum(F.col("_w") * F.col("_w")).over(norm)))
@@ -79,8 +82,7 @@ def column_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int = 50) -
     """(vocabulary, weights) of per-column TF-IDF with a top-k vocabulary per column."""
     texts = long_texts(df, key, columns)
     vocab = vocabulary(texts, k)
-    n_docs = df.agg(F.count(F.lit(1)).alias("_n"))
-    weights = tfidf_weights(texts, vocab, n_docs, key).withColumn(
+    weights = tfidf_weights(texts, vocab, df.count(), key).withColumn(
         "feature", F.concat(F.col("column_name"), F.lit("_"), F.col("term")))
     return vocab, weights.select(key, "column_name", "term", "feature", "weight")
 
@@ -102,5 +104,4 @@ def cleaned_corpus_tfidf(df: DataFrame, key: str, columns: Sequence[str], k: int
     joined = df.select(q(key), F.concat_ws(" ", *[F.coalesce(F.col(q(c)), F.lit("")) for c in columns]).alias("text"))
     texts = joined.withColumn("column_name", F.lit("all"))
     vocab = vocabulary(texts, k, cleaned_tokens, english_stop_words())
-    n_docs = df.agg(F.count(F.lit(1)).alias("_n"))
-    return tfidf_weights(texts, vocab, n_docs, key, cleaned_tokens).select(key, "term", "weight")
+    return tfidf_weights(texts, vocab, df.count(), key, cleaned_tokens).select(key, "term", "weight")

@@ -1,5 +1,8 @@
 """Jobs that read a table for several results do the costly steps once, in tasks of bounded size."""
 
+from pyspark.sql import functions as F
+
+from tablesense.operators import text as X
 from tablesense.plans import model_jobs as MJ
 
 
@@ -7,6 +10,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_tasks_that_weigh_terms_grow_with_the_documents(spark):
+    column = F.when(F.col("id") % 2 == 0, "note").otherwise("advice")
+    texts = spark.range(200).select("id", column.alias("column_name"), F.lit("thirst and fatigue").alias("text"))
+    got = X.tfidf_weights(texts, X.vocabulary(texts, 50), 200, "id", docs_per_task=5)
+    assert got.rdd.getNumPartitions() == 40
+    assert got.count() == 600
+
+
 def test_text_classifier_reads_a_stored_table(spark, sf001, monkeypatch):
     seen = []
     monkeypatch.setattr(MJ.MD, "hybrid_text_classifier", lambda df, *_: (seen.append(plan(df)), ((0, 0, None, "none"), None))[1])
