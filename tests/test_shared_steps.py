@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from tablesense.functions.quantiles import exact_quantiles
 from tablesense.operators import text as X
 from tablesense.plans import model_jobs as MJ
 
@@ -10,6 +11,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_quartiles_of_large_groups_do_not_read_the_table_again(spark):
+    df = spark.range(1000).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("x"))
+    got = exact_quantiles(df, ["g"], "x", [0.5], direct_limit=100)
+    assert "Range" not in plan(got)
+    assert {r["g"]: r["q0"] for r in got.collect()} == {0: 499.0, 1: 500.0}
+
+
 def test_tasks_that_weigh_terms_grow_with_the_documents(spark):
     column = F.when(F.col("id") % 2 == 0, "note").otherwise("advice")
     texts = spark.range(200).select("id", column.alias("column_name"), F.lit("thirst and fatigue").alias("text"))
